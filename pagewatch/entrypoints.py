@@ -9,9 +9,15 @@ tables; nothing is sampled or capped except where a top-k is the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagewatch.plans import reports, served, views
-from pagewatch.sources.archive import flat_events
+from pagewatch.functions.time import hour_of
+from pagewatch.operators import components, scoring, sessions, sketches
+from pagewatch.operators.keyed import non_null
+from pagewatch.plans import audits, reports, served, views
+from pagewatch.sources import frames, requests, topic
+from pagewatch.sources.archive import flat_events, read_archive
+from pagewatch.sources.tables import read_table
 
 # Default parameters of the jobs (UTC).
 AS_OF = "2026-03-10 12:30:00"
@@ -22,6 +28,7 @@ RANGE_END = "2026-03-10 11:00:00"
 USER_ID = 41
 DOMAIN = "data.lorepedia.example"
 PAGE_ID = 540003
+SESSION_GAP_SECONDS = 30 * 60
 
 
 # Flat events and keyed views of the archive.
@@ -123,3 +130,124 @@ def active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_page_counts(spark: SparkSession, root: str) -> DataFrame:
     return served.domain_page_counts(views.domain_table(flat_events(spark, root)))
+
+
+# Lossless reports over the latest event per wiki page.
+
+def lossless_domain_stats(spark: SparkSession, root: str) -> DataFrame:
+    latest = views.latest_event_per_page(flat_events(spark, root)).filter(F.col("rev_timestamp").isNotNull())
+    return reports.domain_stats(latest, AS_OF)
+
+
+def lossless_user_stats(spark: SparkSession, root: str) -> DataFrame:
+    latest = views.latest_event_per_page(flat_events(spark, root)).filter(non_null("user_id", "rev_timestamp"))
+    return reports.user_stats(latest, AS_OF)
+
+
+# Audits.
+
+def redelivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.redelivery_audit(read_archive(spark, root))
+
+
+def page_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.page_id_collisions(views.domain_table(flat_events(spark, root)))
+
+
+def user_time_key_losses(spark: SparkSession, root: str) -> DataFrame:
+    return audits.user_time_key_losses(flat_events(spark, root))
+
+
+def user_renames(spark: SparkSession, root: str) -> DataFrame:
+    return audits.user_renames(flat_events(spark, root))
+
+
+def field_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.field_null_rates(flat_events(spark, root))
+
+
+def int32_overflow_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.int32_overflow_audit(read_archive(spark, root))
+
+
+def unknown_fields_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.unknown_fields_audit(topic.read_records(spark, root))
+
+
+def title_normalization_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.title_normalization_clashes(views.latest_event_per_page(flat_events(spark, root)))
+
+
+def cross_domain_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    return audits.cross_domain_user_ids(flat_events(spark, root))
+
+
+def article_counts_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    return audits.article_counts_by_domain(read_archive(spark, root))
+
+
+def replayed_frames(spark: SparkSession, root: str) -> DataFrame:
+    return audits.replayed_frames(frames.sse_messages(frames.read_frames(spark, root)))
+
+
+def route_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return audits.route_usage_hourly(requests.parse_request_log(requests.read_requests(spark, root)))
+
+
+def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ingest_lag_quantiles(topic.parse_records(topic.read_records(spark, root)))
+
+
+def stale_report_hours(spark: SparkSession, root: str) -> DataFrame:
+    parsed = topic.parse_records(topic.read_records(spark, root))
+    return audits.stale_report_hours(parsed, read_table(spark, root, "report_runs"))
+
+
+# Topic, frames and request log.
+
+def parse_events(spark: SparkSession, root: str) -> DataFrame:
+    return topic.parse_events(topic.read_records(spark, root))
+
+
+def rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    return audits.rejected_events(topic.parse_events(topic.read_records(spark, root), keep_value=True))
+
+
+def sse_messages(spark: SparkSession, root: str) -> DataFrame:
+    return frames.sse_messages(frames.read_frames(spark, root))
+
+
+def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
+    return requests.parse_request_log(requests.read_requests(spark, root))
+
+
+# Approximate aggregates, behaviour and identity.
+
+def approx_distinct_pages_per_domain(spark: SparkSession, root: str) -> DataFrame:
+    rows = flat_events(spark, root).filter(non_null("domain", "page_id"))
+    return sketches.approx_distinct(rows, ["domain"], "page_id", "approx_pages")
+
+
+def approx_active_users_hourly(spark: SparkSession, root: str) -> DataFrame:
+    rows = flat_events(spark, root).filter(non_null("user_id", "rev_timestamp"))
+    rows = rows.withColumn("hour", hour_of(F.col("rev_timestamp")))
+    return sketches.approx_distinct(rows, ["hour"], "user_id", "approx_users")
+
+
+def approx_top_creators(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitters(flat_events(spark, root), "user_id")
+
+
+def account_link_components(spark: SparkSession, root: str) -> DataFrame:
+    edges = flat_events(spark, root).filter(non_null("user_id", "user_text"))
+    return components.link_components(edges, "user_id", "user_text")
+
+
+def user_creation_sessions(spark: SparkSession, root: str) -> DataFrame:
+    pages = views.latest_event_per_page(flat_events(spark, root)).filter(non_null("user_id", "rev_timestamp"))
+    return sessions.creation_sessions(pages, SESSION_GAP_SECONDS)
+
+
+def bot_score(spark: SparkSession, root: str) -> DataFrame:
+    features = scoring.account_features(read_archive(spark, root))
+    return scoring.bot_scores(features, (F.col("user_id") % 5) != 0)
