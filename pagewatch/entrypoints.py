@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import hour_of
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
-from pagewatch.plans import audits, reports, served, views
+from pagewatch.plans import audits, batch_serving, jobs, reports, served, views
+from pagewatch.session import job_folder
 from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
-from pagewatch.sources.tables import read_table
+from pagewatch.sources.tables import read_table, stream_table
+from pagewatch.streaming import counts, dedup, ingest, relay
 
 # Default parameters of the jobs (UTC).
 AS_OF = "2026-03-10 12:30:00"
@@ -29,6 +31,7 @@ USER_ID = 41
 DOMAIN = "data.lorepedia.example"
 PAGE_ID = 540003
 SESSION_GAP_SECONDS = 30 * 60
+DRAIN = {"availableNow": True}
 
 
 # Flat events and keyed views of the archive.
@@ -251,3 +254,109 @@ def user_creation_sessions(spark: SparkSession, root: str) -> DataFrame:
 def bot_score(spark: SparkSession, root: str) -> DataFrame:
     features = scoring.account_features(read_archive(spark, root))
     return scoring.bot_scores(features, (F.col("user_id") % 5) != 0)
+
+
+# Batch answers to the logged requests.
+
+def _parsed_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.parse_request_log(requests.read_requests(spark, root))
+
+
+def batch_pages_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_pages_by_user(_parsed_requests(spark, root), views.user_table(flat_events(spark, root)))
+
+
+def batch_page_count_for_domain(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_page_count_for_domain(_parsed_requests(spark, root), views.domain_table(flat_events(spark, root)))
+
+
+def batch_page_by_id(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_page_by_id(_parsed_requests(spark, root), views.page_table(flat_events(spark, root)))
+
+
+def batch_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_active_users(_parsed_requests(spark, root), views.user_time_table(flat_events(spark, root)))
+
+
+def batch_created_pages_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_created_pages_statistics(_parsed_requests(spark, root), views.page_time_table(flat_events(spark, root)))
+
+
+def batch_bots_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_bots_statistics(_parsed_requests(spark, root), views.page_time_table(flat_events(spark, root)))
+
+
+def batch_top_users_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.batch_top_users_statistics(_parsed_requests(spark, root), views.user_time_table(flat_events(spark, root)))
+
+
+def serve_request_log(spark: SparkSession, root: str) -> DataFrame:
+    return batch_serving.serve_request_log(_parsed_requests(spark, root), flat_events(spark, root))
+
+
+# Jobs that write stored tables; each run writes under a new folder of the shared checkpoint root.
+
+def rebuild_views_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.rebuild_views(spark, flat_events(spark, root), job_folder(spark, "views"))
+
+
+def hourly_reports(spark: SparkSession, root: str) -> DataFrame:
+    events = flat_events(spark, root)
+    return jobs.hourly_reports(
+        spark, views.page_time_table(events), views.user_time_table(events), AS_OF, job_folder(spark, "reports")
+    )
+
+
+def report_backfill(spark: SparkSession, root: str) -> DataFrame:
+    events = flat_events(spark, root)
+    return jobs.report_backfill(
+        spark, views.page_time_table(events), views.user_time_table(events), read_table(spark, root, "report_runs"),
+        FIRST_HOUR, LAST_HOUR, job_folder(spark, "backfill"),
+    )
+
+
+# Streaming jobs over the captured topic records, run until the captured input is drained.
+
+def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_table(spark, root, "feed_messages", maxFilesPerTrigger="1")
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "ingest")
+    query = ingest.start_ingest(_topic_stream(spark, root), f"{out}/views", f"{out}/checkpoint", DRAIN)
+    query.awaitTermination()
+    return ingest.stored_views(spark, f"{out}/views")
+
+
+def backfill_then_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "store")
+    ingest.backfill(spark, flat_events(spark, root), f"{out}/views")
+    query = ingest.start_ingest(_topic_stream(spark, root), f"{out}/views", f"{out}/checkpoint", DRAIN)
+    query.awaitTermination()
+    return ingest.stored_views(spark, f"{out}/views")
+
+
+def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "dedup")
+    query = dedup.start_dedup(_topic_stream(spark, root), f"{out}/events", f"{out}/checkpoint", DRAIN)
+    query.awaitTermination()
+    ranks = topic.parse_events(topic.read_records(spark, root)).select("partition", "offset", "seq")
+    emitted = dedup.read_emitted(spark, f"{out}/events")
+    return emitted.join(ranks, ["partition", "offset"]).select(
+        "event_id", "partition", "offset", "seq", "domain", "user_id", "page_id", "page_title", "rev_timestamp"
+    )
+
+
+def stream_domain_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "counts")
+    query = counts.start_counts(_topic_stream(spark, root), f"{out}/counts", f"{out}/checkpoint", DRAIN)
+    query.awaitTermination()
+    return counts.hour_counts(spark, f"{out}/counts")
+
+
+def feed_relay(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "relay")
+    frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
+    query = relay.start_relay(frames_stream, f"{out}/checkpoint", path=f"{out}/topic", trigger=DRAIN)
+    query.awaitTermination()
+    return relay.published(spark, f"{out}/topic")

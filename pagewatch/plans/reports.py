@@ -26,7 +26,7 @@ from pagewatch.operators.keyed import in_window
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def _windows_of_hour(hourly: DataFrame, width: int, first: dt.datetime, last: dt.datetime) -> DataFrame:
+def _windows_of_hour(hourly: DataFrame, width: int, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
     """Spread each hourly row over the `width`-hour windows that contain its hour.
 
     Adds `start_hour` and `end_hour`, keeping windows whose end lies in [first, last].
@@ -36,20 +36,43 @@ def _windows_of_hour(hourly: DataFrame, width: int, first: dt.datetime, last: dt
         "start_hour", plus_hours(F.col("hour"), -F.col("_offset"))
     )
     spread = spread.withColumn("end_hour", plus_hours(F.col("start_hour"), width)).drop("_offset")
-    return spread.filter((F.col("end_hour") >= ts_lit(first)) & (F.col("end_hour") <= ts_lit(last)))
+    return _end_between(spread, first, last)
+
+
+def _end_between(df: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+    if first is None:
+        return df
+    return df.filter((F.col("end_hour") >= ts_lit(first)) & (F.col("end_hour") <= ts_lit(last)))
+
+
+def _rows_for(df: DataFrame, width: int, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+    """Rows that can fall in a window ending in [first, last]."""
+    if first is None:
+        return df
+    return in_window(df, "rev_timestamp", ts_lit(first - width * HOUR), ts_lit(last))
+
+
+def _bounds(first_hour, last_hour):
+    if first_hour is None:
+        return None, None
+    return floor_hour(first_hour), floor_hour(last_hour)
 
 
 def _restrict(df: DataFrame, run_hours: DataFrame | None) -> DataFrame:
-    """Keep windows whose end hour is one of `run_hours` (column `end_hour`), if given."""
+    """Keep windows whose end hour is one of `run_hours` (column `end_hour`), if given.
+
+    Run hours are whole hours, so the set is bounded by the span of time, not
+    by the data; the adaptive planner broadcasts it when it is small.
+    """
     if run_hours is None:
         return df
-    return df.join(F.broadcast(run_hours.select("end_hour").distinct()), "end_hour", "left_semi")
+    return df.join(run_hours.select("end_hour").distinct(), "end_hour", "left_semi")
 
 
 def domain_report_history(
     page_time: DataFrame,
-    first_hour: str | dt.datetime,
-    last_hour: str | dt.datetime,
+    first_hour: str | dt.datetime | None,
+    last_hour: str | dt.datetime | None,
     width: int = 1,
     bots: bool = False,
     run_hours: DataFrame | None = None,
@@ -60,15 +83,15 @@ def domain_report_history(
     replaced row never comes back). A null domain is a group of its own and
     empty windows have no rows.
     """
-    first, last = floor_hour(first_hour), floor_hour(last_hour)
-    rows = in_window(page_time, "rev_timestamp", ts_lit(first - width * HOUR), ts_lit(last))
+    first, last = _bounds(first_hour, last_hour)
+    rows = _rows_for(page_time, width, first, last)
     if bots:
         rows = rows.filter(F.col("user_is_bot") == F.lit(True))
     hourly = rows.groupBy(hour_of(F.col("rev_timestamp")).alias("hour"), "domain").agg(F.count("*").alias("n"))
     if width == 1:
-        windows = hourly.withColumnRenamed("hour", "start_hour").withColumn(
+        windows = _end_between(hourly.withColumnRenamed("hour", "start_hour").withColumn(
             "end_hour", plus_hours(F.col("start_hour"), 1)
-        ).filter((F.col("end_hour") >= ts_lit(first)) & (F.col("end_hour") <= ts_lit(last)))
+        ), first, last)
         windows = _restrict(windows, run_hours)
         return windows.select("start_hour", "end_hour", "domain", F.col("n").alias("created_pages"))
     windows = _restrict(_windows_of_hour(hourly, width, first, last), run_hours)
@@ -89,8 +112,8 @@ def domain_bot_stats(page_time: DataFrame, as_of: str | dt.datetime, hours: int
 
 def user_report_history(
     user_rows: DataFrame,
-    first_hour: str | dt.datetime,
-    last_hour: str | dt.datetime,
+    first_hour: str | dt.datetime | None,
+    last_hour: str | dt.datetime | None,
     width: int = 6,
     k: int = 20,
     run_hours: DataFrame | None = None,
@@ -107,10 +130,8 @@ def user_report_history(
     winners alone, by joining the (bounded) winners to the rows of their
     hours.
     """
-    first, last = floor_hour(first_hour), floor_hour(last_hour)
-    rows = in_window(user_rows, "rev_timestamp", ts_lit(first - width * HOUR), ts_lit(last)).withColumn(
-        "hour", hour_of(F.col("rev_timestamp"))
-    )
+    first, last = _bounds(first_hour, last_hour)
+    rows = _rows_for(user_rows, width, first, last).withColumn("hour", hour_of(F.col("rev_timestamp")))
     hourly = rows.groupBy("hour", "user_id").agg(
         F.count("page_id").alias("n"),
         F.max(F.struct(F.col(order).alias("o"), F.col("user_text").alias("name"))).alias("last"),
@@ -125,11 +146,10 @@ def user_report_history(
         .filter(F.col("rank") <= k)
         .select("start_hour", "end_hour", "rank", "user_id", F.col("last.name").alias("user_name"), "created_pages")
     )
-    n_windows = int((last - first) / HOUR) + 1
     winner_hours = winners.select(
         "start_hour", "user_id", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("_i")
     ).withColumn("hour", plus_hours(F.col("start_hour"), F.col("_i"))).drop("_i")
-    if n_windows * k * width <= BROADCAST_ROW_LIMIT:
+    if first is not None and (int((last - first) / HOUR) + 1) * k * width <= BROADCAST_ROW_LIMIT:
         winner_hours = F.broadcast(winner_hours)
     titled = rows.filter(F.col("page_title").isNotNull()).select("hour", "user_id", "page_title")
     titles = (

@@ -11,3 +11,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `name` under `root` (a `name.parquet` file or folder)."""
     prepare(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, **options: str) -> DataFrame:
+    """A streaming read of table `name` under `root`, as new files arrive.
+
+    The table may be a single `name.parquet` file beside other tables, so the
+    folder is watched with a file-name filter; the schema comes from the
+    table itself.
+    """
+    prepare(spark)
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.parquet(root.rstrip("/"))
