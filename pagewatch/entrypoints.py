@@ -259,7 +259,7 @@ def bot_score(spark: SparkSession, root: str) -> DataFrame:
 # Batch answers to the logged requests.
 
 def _parsed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests.parse_request_log(requests.read_requests(spark, root))
+    return requests.parsed_request_table(spark, requests.read_requests(spark, root))
 
 
 def batch_pages_by_user(spark: SparkSession, root: str) -> DataFrame:
