@@ -149,6 +149,10 @@ def lossless_user_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # Audits.
 
+def bot_share_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    return audits.bot_share_by_domain(views.page_time_table(flat_events(spark, root)))
+
+
 def redelivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.redelivery_audit(read_archive(spark, root))
 

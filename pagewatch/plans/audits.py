@@ -270,3 +270,12 @@ def stale_report_hours(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     return result.join(done.select("run_id", plus_hours(F.col("end_hour"), -1).alias("start_hour")), "run_id").select(
         "run_id", "start_hour", "domain", "pages_at_run", "pages_now"
     )
+
+
+def bot_share_by_domain(page_time: DataFrame) -> DataFrame:
+    """Per hour and domain (null as its own group): pages, bot pages and pages with no bot flag."""
+    return page_time.groupBy(hour_of(F.col("rev_timestamp")).alias("hour"), "domain").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("user_is_bot") == F.lit(True)).alias("bot_pages"),
+        F.count_if(F.col("user_is_bot").isNull()).alias("unknown_flag"),
+    )

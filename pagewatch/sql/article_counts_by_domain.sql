@@ -3,7 +3,7 @@ WITH latest AS (
   WHERE meta.domain IS NOT NULL AND page_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY meta.domain, page_id ORDER BY seq DESC) = 1)
 SELECT domain, count(*) AS pages,
-       count_if(page_namespace = 0 AND page_is_redirect = false) AS articles,
-       count_if(page_is_redirect = true) AS redirects,
-       count_if(page_namespace IS NOT NULL AND page_namespace <> 0) AS other_namespaces
+       count(*) FILTER (WHERE page_namespace = 0 AND page_is_redirect = false) AS articles,
+       count(*) FILTER (WHERE page_is_redirect = true) AS redirects,
+       count(*) FILTER (WHERE page_namespace IS NOT NULL AND page_namespace <> 0) AS other_namespaces
 FROM latest GROUP BY domain

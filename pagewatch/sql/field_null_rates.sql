@@ -1,6 +1,6 @@
 WITH {{views}}
 SELECT domain, count(*) AS events,
-       count_if(user_id IS NULL) AS no_user_id, count_if(user_text IS NULL) AS no_user_text,
-       count_if(user_is_bot IS NULL) AS no_bot_flag, count_if(page_id IS NULL) AS no_page_id,
-       count_if(page_title IS NULL) AS no_title, count_if(rev_timestamp IS NULL) AS no_time
+       count(*) FILTER (WHERE user_id IS NULL) AS no_user_id, count(*) FILTER (WHERE user_text IS NULL) AS no_user_text,
+       count(*) FILTER (WHERE user_is_bot IS NULL) AS no_bot_flag, count(*) FILTER (WHERE page_id IS NULL) AS no_page_id,
+       count(*) FILTER (WHERE page_title IS NULL) AS no_title, count(*) FILTER (WHERE rev_timestamp IS NULL) AS no_time
 FROM flat GROUP BY domain
