@@ -8,10 +8,12 @@ tables; nothing is sampled or capped except where a top-k is the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions.time import hour_of
+from pagewatch.functions.time import HOUR, floor_hour, hour_of, to_utc
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
 from pagewatch.plans import audits, batch_serving, jobs, reports, served, views
@@ -66,16 +68,24 @@ def latest_event_per_page(spark: SparkSession, root: str) -> DataFrame:
 
 # Hourly reports.
 
+def _span(first: str, last: str, width: int) -> tuple[dt.datetime, dt.datetime]:
+    """The event-time span read by reports of `width` hours ending at run hours first..last."""
+    return floor_hour(first) - width * HOUR, floor_hour(last)
+
+
 def domain_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.domain_stats(views.page_time_table(flat_events(spark, root)), AS_OF)
+    events = flat_events(spark, root, _span(AS_OF, AS_OF, 1))
+    return reports.domain_stats(views.page_time_table(events), AS_OF)
 
 
 def domain_bot_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.domain_bot_stats(views.page_time_table(flat_events(spark, root)), AS_OF)
+    events = flat_events(spark, root, _span(AS_OF, AS_OF, 6))
+    return reports.domain_bot_stats(views.page_time_table(events), AS_OF)
 
 
 def user_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.user_stats(views.user_time_table(flat_events(spark, root)), AS_OF)
+    events = flat_events(spark, root, _span(AS_OF, AS_OF, 6))
+    return reports.user_stats(views.user_time_table(events), AS_OF)
 
 
 def domain_stats_history(spark: SparkSession, root: str) -> DataFrame:
@@ -96,15 +106,21 @@ def user_stats_history(spark: SparkSession, root: str) -> DataFrame:
 # Served queries.
 
 def created_pages_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return served.created_pages_statistics(views.page_time_table(flat_events(spark, root)), AS_OF)
+    h = floor_hour(AS_OF)
+    events = flat_events(spark, root, (h - 7 * HOUR, h - HOUR))
+    return served.created_pages_statistics(views.page_time_table(events), AS_OF)
 
 
 def bots_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return served.bots_statistics(views.page_time_table(flat_events(spark, root)), AS_OF)
+    h = floor_hour(AS_OF)
+    events = flat_events(spark, root, (h - 7 * HOUR, h - HOUR))
+    return served.bots_statistics(views.page_time_table(events), AS_OF)
 
 
 def top_users_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return served.top_users_statistics(views.user_time_table(flat_events(spark, root)), AS_OF)
+    h = floor_hour(AS_OF)
+    events = flat_events(spark, root, (h - 7 * HOUR, h - HOUR))
+    return served.top_users_statistics(views.user_time_table(events), AS_OF)
 
 
 def domains(spark: SparkSession, root: str) -> DataFrame:
@@ -124,11 +140,13 @@ def page_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
-    return served.user_activity(views.user_time_table(flat_events(spark, root)), RANGE_START, RANGE_END)
+    events = flat_events(spark, root, (RANGE_START, to_utc(RANGE_END) + dt.timedelta(microseconds=1)))
+    return served.user_activity(views.user_time_table(events), RANGE_START, RANGE_END)
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
-    return served.active_users(views.user_time_table(flat_events(spark, root)), RANGE_START, RANGE_END)
+    events = flat_events(spark, root, (RANGE_START, to_utc(RANGE_END) + dt.timedelta(microseconds=1)))
+    return served.active_users(views.user_time_table(events), RANGE_START, RANGE_END)
 
 
 def domain_page_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,17 @@ def hour_range(first: str | dt.datetime, last: str | dt.datetime) -> list[dt.dat
         hours.append(start)
         start += HOUR
     return hours
+
+
+def event_time_text_may_fall_in(text: Column, start: str | dt.datetime, end: str | dt.datetime) -> Column:
+    """A predicate on raw event-time text that keeps every row whose instant can lie in [start, end).
+
+    Parsable text starts with its local date and zone offsets stay within a
+    day, so comparing the text with the dates one day outside the range is
+    safe. It is a plain string comparison, which Parquet row-group statistics
+    can answer, so scans skip data far outside the range. Rows it drops would
+    parse to an instant outside the range, or to null.
+    """
+    low = (to_utc(start) - dt.timedelta(days=1)).strftime("%Y-%m-%d")
+    high = (to_utc(end) + dt.timedelta(days=2)).strftime("%Y-%m-%d")
+    return (text >= F.lit(low)) & (text < F.lit(high))

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions.time import parse_event_time
+import datetime as dt
+
+from pagewatch.functions.time import event_time_text_may_fall_in, parse_event_time
 from pagewatch.sources.tables import read_table
 
 
@@ -34,6 +36,17 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_creations")
 
 
-def flat_events(spark: SparkSession, root: str) -> DataFrame:
-    """The flat events of the archive under `root`."""
-    return flatten(read_archive(spark, root))
+def flat_events(
+    spark: SparkSession, root: str, span: tuple[str | dt.datetime, str | dt.datetime] | None = None
+) -> DataFrame:
+    """The flat events of the archive under `root`.
+
+    With `span` = (start, end), rows whose event time cannot lie in
+    [start, end) may be left out early, at the scan. Use it only for views
+    keyed on event time (`user_time_table`, `page_time_table`) filtered to
+    that span: there every key group lies inside or outside it as a whole.
+    """
+    archive = read_archive(spark, root)
+    if span is not None:
+        archive = archive.filter(event_time_text_may_fall_in(F.col("rev_timestamp"), *span))
+    return flatten(archive)
