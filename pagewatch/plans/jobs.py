@@ -48,9 +48,11 @@ def missing_views(events: DataFrame) -> DataFrame:
     return flagged.filter(F.size("missing_views") > 0)
 
 
-def write_views(events: DataFrame, root: str, batch_id: int, order: str = "ord") -> None:
-    """Write part `batch_id` of all five views from `events` (which carry `order`)."""
+def write_views(events: DataFrame, root: str, batch_id: int, order: str = "ord", skip: tuple[str, ...] = ()) -> None:
+    """Write part `batch_id` of the five views (less `skip`) from `events`, which carry `order`."""
     for name in VIEW_NAMES:
+        if name in skip:
+            continue
         rows = view_rows(name, events, order)
         if order != "ord":
             rows = rows.withColumnRenamed(order, "ord")
@@ -68,13 +70,16 @@ def rebuild_views(spark: SparkSession, events: DataFrame, root: str) -> DataFram
     Rows lacking a view key are written to `root/rejected_archive_rows`.
     Returns the stacked views as stored.
     """
-    keyed = events.withColumn("ord", archive_key())
-    for name in VIEW_NAMES:
-        rows = view_rows(name, keyed)
-        rows.select(*[c for c in rows.columns], F.lit(store.ARCHIVE_BATCH).alias("batch")).write.mode(
-            "overwrite"
-        ).partitionBy("batch").parquet(f"{root}/{name}")
-    missing_views(events).write.mode("overwrite").parquet(f"{root}/rejected_archive_rows")
+    keyed = events.withColumn("ord", archive_key()).persist()
+    try:
+        for name in VIEW_NAMES:
+            rows = view_rows(name, keyed)
+            rows.select(*rows.columns, F.lit(store.ARCHIVE_BATCH).alias("batch")).write.mode(
+                "overwrite"
+            ).partitionBy("batch").parquet(f"{root}/{name}")
+        missing_views(keyed.drop("ord")).write.mode("overwrite").parquet(f"{root}/rejected_archive_rows")
+    finally:
+        keyed.unpersist()
     return read_views(spark, root)
 
 

@@ -12,6 +12,7 @@ view key are written to a quarantine table and the stream keeps running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagewatch.plans.jobs import missing_views, read_views, write_views
@@ -20,10 +21,16 @@ from pagewatch.sources.topic import archive_key, arrival_key, parse_records
 
 
 def ingest_batch(records: DataFrame, batch_id: int, root: str) -> None:
-    """Upsert one micro-batch of topic records into the views under `root`."""
+    """Upsert one micro-batch of topic records into the views under `root`.
+
+    A batch without any registered creator writes no part to the two user
+    views; the parts it would write hold no rows.
+    """
     events = parse_records(records, extra=("value",)).withColumn("ord", arrival_key()).persist()
     try:
-        write_views(events, root, batch_id)
+        with_users = not events.filter(F.col("user_id").isNotNull()).isEmpty()
+        skip = () if with_users else ("user_table", "user_time_table")
+        write_views(events, root, batch_id, skip=skip)
         rejects = missing_views(events).select("partition", "offset", "timestamp", "missing_views", "value")
         rejects.write.mode("overwrite").parquet(f"{root}/rejected_events/batch={batch_id}")
     finally:
