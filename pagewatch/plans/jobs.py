@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions.time import floor_hour, ts_lit
+from pagewatch.functions.time import HOUR, floor_hour, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.plans import reports, views
 from pagewatch.schemas import STACKED_REPORTS, VIEW_KEYS, VIEW_NAMES
@@ -73,10 +73,7 @@ def rebuild_views(spark: SparkSession, events: DataFrame, root: str) -> DataFram
     keyed = events.withColumn("ord", archive_key()).persist()
     try:
         for name in VIEW_NAMES:
-            rows = view_rows(name, keyed)
-            rows.select(*rows.columns, F.lit(store.ARCHIVE_BATCH).alias("batch")).write.mode(
-                "overwrite"
-            ).partitionBy("batch").parquet(f"{root}/{name}")
+            store.replace_view(view_rows(name, keyed), root, name)
         missing_views(keyed.drop("ord")).write.mode("overwrite").parquet(f"{root}/rejected_archive_rows")
     finally:
         keyed.unpersist()
@@ -119,18 +116,33 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_reports(
-    spark: SparkSession, page_time: DataFrame, user_time: DataFrame, as_of: str | dt.datetime, root: str
+    spark: SparkSession, page_time: DataFrame, user_time: DataFrame, as_of: str | dt.datetime, root: str,
+    order: str = "seq",
 ) -> DataFrame:
-    """Compute and store the three reports of the run at `as_of`; return their stacked rows."""
+    """Compute and store the three reports of the run at `as_of`; return their stacked rows.
+
+    `order` names the arrival-order column of `user_time` (`ord` for stored views).
+    """
     domain = reports.domain_stats(page_time, as_of)
     bots = reports.domain_bot_stats(page_time, as_of)
-    users = reports.user_stats(user_time, as_of)
+    users = reports.user_stats(user_time, as_of, order=order)
     store_reports(domain, bots, users, root)
     h = floor_hour(as_of)
     stored = read_reports(spark, root)
     return stored.filter(F.col("end_hour") == ts_lit(h))
 
 
+def hourly_reports_from_store(
+    spark: SparkSession, views_root: str, as_of: str | dt.datetime, reports_root: str
+) -> DataFrame:
+    """The hourly report job over stored views: reads only the dates of its windows."""
+    h = floor_hour(as_of)
+    span = (h - 6 * HOUR, h)
+    page_time = store.read_view(spark, views_root, "page_time_table", span=span)
+    user_time = store.read_view(spark, views_root, "user_time_table", span=span)
+    return hourly_reports(spark, page_time, user_time, as_of, reports_root, order="ord")
+
+
 def missing_run_hours(spark: SparkSession, runs: DataFrame, first_hour: str | dt.datetime, last_hour: str | dt.datetime) -> DataFrame:
     """Hours in [first, last] without a run whose status is exactly 'succeeded' (column `end_hour`)."""
     first, last = floor_hour(first_hour), floor_hour(last_hour)

@@ -2,7 +2,8 @@
 
 A keyed view table is a folder of parts, `batch=<n>/`, one per write. Each
 part holds the view's rows plus `ord`, the arrival key of the event that
-produced the row. Reading applies the latest-row rule across all parts, so
+produced the row. The two views keyed on event time are also partitioned by
+`event_date`, so a read for a span of time lists only its dates. Reading applies the latest-row rule across all parts, so
 a later part replaces earlier rows with the same key: an upsert. A part is
 written with overwrite, so a retried or replayed write replaces its own
 output and never duplicates it. `compact_view` rewrites the latest rows as a
@@ -15,10 +16,13 @@ hour's row and leaves every other hour as it was.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagewatch.functions.time import to_utc, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.schemas import REPORT_TABLES, STACKED_VIEWS, VIEW_COLUMNS, VIEW_KEYS
 
@@ -27,6 +31,8 @@ ORD = T.StructType([
     T.StructField("p", T.LongType()), T.StructField("o", T.LongType()),
 ])
 ARCHIVE_BATCH = -1
+# Views keyed on event time, stored by event date as well.
+TIME_KEYED = ("user_time_table", "page_time_table")
 
 
 def _view_schema(name: str) -> T.StructType:
@@ -34,6 +40,18 @@ def _view_schema(name: str) -> T.StructType:
     return T.StructType([fields[c] for c in VIEW_COLUMNS[name]] + [T.StructField("ord", ORD)])
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The stored layout of view rows: view columns, `ord`, and `event_date` for time-keyed views."""
+    rows = rows.select(*VIEW_COLUMNS[name], "ord")
+    if name in TIME_KEYED:
+        rows = rows.withColumn("event_date", F.to_date("rev_timestamp"))
+    return rows
+
+
+def _partitions(name: str, *leading: str) -> list[str]:
+    return [*leading, "event_date"] if name in TIME_KEYED else list(leading)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system."""
     jvm = spark.sparkContext._jvm
@@ -44,7 +62,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_view_part(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Write (or replace) part `batch_id` of view `name`; `rows` has the view columns and `ord`."""
-    rows.select(*VIEW_COLUMNS[name], "ord").write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+    writer = _stored(rows, name).write.mode("overwrite")
+    parts = _partitions(name)
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(f"{root}/{name}/batch={batch_id}")
+
+
+def replace_view(rows: DataFrame, root: str, name: str, batch_id: int = ARCHIVE_BATCH) -> None:
+    """Replace every part of view `name` with `rows` as part `batch_id`."""
+    stored = _stored(rows, name).withColumn("batch", F.lit(batch_id))
+    stored.write.mode("overwrite").partitionBy(*_partitions(name, "batch")).parquet(f"{root}/{name}")
 
 
 def has_part(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
@@ -55,17 +83,35 @@ def has_part(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
 def read_view_parts(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All stored rows of view `name` with `ord` and `batch`, before the latest-row rule."""
     schema = _view_schema(name).add("batch", T.IntegerType())
+    if name in TIME_KEYED:
+        schema = schema.add("event_date", T.DateType())
     if not path_exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{name}")
 
 
-def read_view(spark: SparkSession, root: str, name: str, before_batch: int | None = None) -> DataFrame:
-    """View `name` as stored: the latest row per key across all parts (or parts before a batch)."""
+def read_view(
+    spark: SparkSession, root: str, name: str, before_batch: int | None = None,
+    span: tuple[str | dt.datetime, str | dt.datetime] | None = None,
+) -> DataFrame:
+    """View `name` as stored: the latest row per key across all parts (or parts before a batch).
+
+    `span` = (start, end) keeps the rows of a time-keyed view with event time
+    in [start, end); only the dates of the span are listed and read, and
+    since event time is part of the key the latest-row rule stays exact.
+    """
     parts = read_view_parts(spark, root, name)
     if before_batch is not None:
         parts = parts.filter(F.col("batch") < F.lit(before_batch))
-    latest = latest_by_key(parts.drop("batch"), list(VIEW_KEYS[name]), order="ord")
+    if span is not None:
+        if name not in TIME_KEYED:
+            raise ValueError(f"{name} is not keyed on event time")
+        start, end = to_utc(span[0]), to_utc(span[1])
+        parts = parts.filter(
+            (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
+            & (F.col("rev_timestamp") >= ts_lit(start)) & (F.col("rev_timestamp") < ts_lit(end))
+        )
+    latest = latest_by_key(parts.drop("batch", "event_date"), list(VIEW_KEYS[name]), order="ord")
     return latest.select(*VIEW_COLUMNS[name], "ord")
 
 

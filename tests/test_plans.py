@@ -75,3 +75,16 @@ def test_stored_view_window_reaches_the_scan(spark, root, tmp_path):
     assert any("GreaterThanOrEqual(rev_timestamp" in s and "LessThan(rev_timestamp" in s for s in lines)
     assert windowed.count() == views.page_time_table(entrypoints.flatten_archive(spark, root)).filter(
         (F.col("rev_timestamp") >= ts_lit("2026-03-10 11:00:00")) & (F.col("rev_timestamp") < ts_lit("2026-03-10 12:00:00"))).count()
+
+
+def test_hourly_reports_from_store_read_only_their_dates(spark, root, tmp_path):
+    events = entrypoints.flatten_archive(spark, root)
+    jobs.rebuild_views(spark, events, f"{tmp_path}/views")
+    span = ("2026-03-10 06:00:00", "2026-03-10 12:00:00")
+    stored = store.read_view(spark, f"{tmp_path}/views", "page_time_table", span=span)
+    lines = scans(plan_of(stored))
+    assert any("PartitionFilters: [" in s and "event_date" in s.split("PartitionFilters: [")[1].split("]")[0] for s in lines)
+    from tests.compare import spark_rows
+    got = jobs.hourly_reports_from_store(spark, f"{tmp_path}/views", entrypoints.AS_OF, f"{tmp_path}/r1")
+    want = jobs.hourly_reports(spark, views.page_time_table(events), views.user_time_table(events), entrypoints.AS_OF, f"{tmp_path}/r2")
+    assert spark_rows(got) == spark_rows(want)
