@@ -329,6 +329,12 @@ def hourly_reports(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stored_view_hourly_reports(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "stored-views")
+    jobs.rebuild_views(spark, flat_events(spark, root), f"{out}/views")
+    return jobs.hourly_reports_from_store(spark, f"{out}/views", AS_OF, f"{out}/reports")
+
+
 def report_backfill(spark: SparkSession, root: str) -> DataFrame:
     events = flat_events(spark, root)
     return jobs.report_backfill(
