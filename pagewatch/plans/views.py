@@ -71,7 +71,7 @@ VIEW_BUILDERS = {
 
 
 def build_view(name: str, events: DataFrame, order: str = "seq") -> DataFrame:
-    """The view `name` over `events`, with its contract columns only."""
+    """The view `name` over `events`, with its stored columns only."""
     builder = VIEW_BUILDERS[name]
     view = builder(events) if name == "domain_table" else builder(events, order)
     return view.select(*VIEW_COLUMNS[name])
