@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagewatch.functions.time import hour_of
-from pagewatch.operators.keyed import latest_by_key, non_null
+from pagewatch.operators.keyed import latest_by_key, non_null, probe
 from pagewatch.sources.store import ORD, path_exists
 from pagewatch.sources.topic import arrival_key, parse_records
 
@@ -43,9 +43,9 @@ def count_batch(records: DataFrame, batch_id: int, root: str) -> None:
     events = parse_records(records).filter(non_null("domain", "page_id")).select(
         "domain", "page_id", "rev_timestamp", arrival_key().alias("ord")
     )
-    newest = latest_by_key(events, ["domain", "page_id"], order="ord")
+    newest = latest_by_key(events, ["domain", "page_id"], order="ord").persist()
     pages = _read(spark, f"{root}/pages", _PAGES).filter(F.col("batch") < F.lit(batch_id)).drop("batch")
-    touched = pages.join(newest.select("domain", "page_id"), ["domain", "page_id"], "left_semi")
+    touched = probe(pages, newest, ["domain", "page_id"])
     previous = latest_by_key(touched, ["domain", "page_id"], order="ord")
     n, p = newest.alias("n"), previous.alias("p")
     joined = n.join(p, ["domain", "page_id"], "left").filter(F.col("p.ord").isNull() | (F.col("n.ord") > F.col("p.ord")))
@@ -65,6 +65,7 @@ def count_batch(records: DataFrame, batch_id: int, root: str) -> None:
         )
     finally:
         joined.unpersist()
+        newest.unpersist()
 
 
 def hour_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pagewatch.operators.keyed import probe
 from pagewatch.sources.store import path_exists
 from pagewatch.sources.topic import arrival_key, parse_records
 
@@ -45,9 +46,14 @@ def dedup_batch(records: DataFrame, batch_id: int, root: str) -> None:
     first = events.groupBy("event_id").agg(
         F.min(F.struct(arrival_key().alias("ord"), *[F.col(c) for c in EMITTED_COLUMNS if c != "event_id"])).alias("_r")
     ).select("event_id", *[F.col(f"_r.{c}").alias(c) for c in EMITTED_COLUMNS if c != "event_id"])
-    earlier = read_emitted(spark, root).filter(F.col("batch") < F.lit(batch_id)).select("event_id")
-    fresh = first.join(earlier, "event_id", "left_anti")
-    fresh.select(*EMITTED_COLUMNS).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+    first = first.persist()
+    try:
+        earlier = read_emitted(spark, root).filter(F.col("batch") < F.lit(batch_id)).select("event_id")
+        seen = probe(earlier, first, ["event_id"])
+        fresh = first.join(seen, "event_id", "left_anti")
+        fresh.select(*EMITTED_COLUMNS).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+    finally:
+        first.unpersist()
 
 
 def start_dedup(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
