@@ -382,6 +382,16 @@ def stream_domain_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.hour_counts(spark, f"{out}/counts")
 
 
+def feed_to_views(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "feed")
+    frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
+    relay.start_relay(frames_stream, f"{out}/relay-checkpoint", path=f"{out}/topic", trigger=DRAIN).awaitTermination()
+    schema = spark.read.parquet(f"{out}/topic").schema
+    topic_stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{out}/topic")
+    ingest.start_ingest(topic_stream, f"{out}/views", f"{out}/ingest-checkpoint", DRAIN).awaitTermination()
+    return ingest.stored_views(spark, f"{out}/views")
+
+
 def feed_relay(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "relay")
     frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
