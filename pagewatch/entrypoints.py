@@ -22,6 +22,7 @@ from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
 from pagewatch.sources.tables import read_table, stream_table
 from pagewatch.streaming import counts, dedup, ingest, relay
+from pagewatch.streaming import sessions as stream_sessions
 
 # Default parameters of the jobs (UTC).
 AS_OF = "2026-03-10 12:30:00"
@@ -382,6 +383,13 @@ def stream_domain_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.hour_counts(spark, f"{out}/counts")
 
 
+def stream_user_creation_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "sessions")
+    query = stream_sessions.start_sessions(_topic_stream(spark, root), f"{out}/sessions", f"{out}/checkpoint", DRAIN, SESSION_GAP_SECONDS)
+    query.awaitTermination()
+    return stream_sessions.current_sessions(spark, f"{out}/sessions")
+
+
 def feed_to_views(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "feed")
     frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
