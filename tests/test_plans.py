@@ -24,7 +24,8 @@ def scans(plan: str) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def root():
+def root(spark):
+    spark.catalog.clearCache()
     return data_dir("sf0.01")
 
 
