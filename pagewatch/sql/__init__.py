@@ -3,15 +3,16 @@
 Each `NAME.sql` computes the result of the job `NAME` with its default
 parameters over the landed tables, registered as views under their table
 names. The tests run these in DuckDB and compare them with the Spark jobs.
-`{{flat_events}}` and `{{views}}` expand to the shared flat-event query and
-the CTEs of the five keyed views.
+`{{flat_events}}`, `{{views}}` and `{{sse}}` expand to the shared
+flat-event query, the CTEs of the five keyed views and the CTEs that
+extract message payloads from captured frames.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PRELUDES = ("views_prelude", "flat_events")
+_PRELUDES = ("views_prelude", "flat_events", "sse_prelude")
 
 
 def _read(name: str) -> str:
@@ -26,6 +27,7 @@ def reference_sql(name: str) -> str:
     """The reference SQL of job `name`, with shared parts expanded."""
     text = _strip_comments(_read(name))
     text = text.replace("{{views}}", _strip_comments(_read("views_prelude")))
+    text = text.replace("{{sse}}", _strip_comments(_read("sse_prelude")))
     return text.replace("{{flat_events}}", _strip_comments(_read("flat_events")))
 
 
