@@ -169,3 +169,74 @@ def test_request_paths(spark):
             if isinstance(actual, dt.datetime):
                 actual = actual.replace(tzinfo=None).isoformat(sep=" ")
             assert actual == value, (i, name, actual)
+
+
+ROUTE_PARAMS = {
+    "created_pages_statistics": (), "bots_statistics": (), "top_users_statistics": (), "get_domains": (),
+    "get_pages_created_by_user": ("user_id",), "get_articles_number_for_domain": ("domain",),
+    "get_page_by_id": ("page_id",), "get_users_active_in_time_range": ("start_ts", "end_ts"),
+}
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
+          "october", "november", "december"]
+
+
+def python_bound(text):
+    """The accepted time-bound formats, written directly in Python."""
+    import re as _re
+    if text is None:
+        return None
+    try:
+        if _re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+            return dt.datetime.strptime(text, "%Y-%m-%d")
+        m = _re.fullmatch(r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?Z?", text)
+        if m:
+            return dt.datetime.strptime(f"{m.group(1)} {m.group(2)}{m.group(3) or ':00'}", "%Y-%m-%d %H:%M:%S")
+        m = _re.fullmatch(r"(\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2})", text)
+        if m and m.group(2).lower() in [n[:3] for n in MONTHS]:
+            month = [n[:3] for n in MONTHS].index(m.group(2).lower()) + 1
+            return dt.datetime(int(m.group(3)), month, int(m.group(1)), int(m.group(4)), int(m.group(5)))
+        m = _re.fullmatch(r"([A-Za-z]+) (\d{1,2}), (\d{4}) (\d{2}):(\d{2})", text)
+        if m and m.group(1).lower() in MONTHS:
+            month = MONTHS.index(m.group(1).lower()) + 1
+            return dt.datetime(int(m.group(3)), month, int(m.group(2)), int(m.group(4)), int(m.group(5)))
+    except ValueError:
+        return None
+    return None
+
+
+def python_request(method, path):
+    import re as _re
+    from urllib.parse import unquote
+    path = path.split("?", 1)[0]
+    if path.endswith("/"):
+        path = path[:-1]
+    body = path[1:] if path.startswith("/") else path
+    segments = [unquote(s, errors="replace") for s in body.split("/")]
+    route = segments[0] if segments[0] in ROUTE_PARAMS and len(segments) == 1 + len(ROUTE_PARAMS[segments[0]]) else None
+    values = dict.fromkeys(("user_id", "domain", "page_id", "start_ts", "end_ts"))
+    if route:
+        for i, name in enumerate(ROUTE_PARAMS[route]):
+            values[name] = segments[1 + i]
+    for name in ("user_id", "page_id"):
+        text = values[name]
+        values[name] = int(text) if text is not None and _re.fullmatch(r"-?\d+", text) and -2**63 <= int(text) < 2**63 else None
+    for name in ("start_ts", "end_ts"):
+        values[name] = python_bound(values[name])
+    valid = method == "GET" and route is not None and all(values[p] is not None for p in ROUTE_PARAMS[route])
+    return route, values, valid
+
+
+def test_request_log_matches_python_rules(spark):
+    from tests.conftest import data_dir
+    root = data_dir("sf0.1")
+    raw = {r.request_id: (r.method, r.path) for r in spark.read.parquet(f"{root}/api_requests.parquet").collect()}
+    parsed = parse_request_log(spark.read.parquet(f"{root}/api_requests.parquet")).collect()
+    assert len(parsed) == len(raw)
+    for row in parsed:
+        route, values, valid = python_request(*raw[row.request_id])
+        assert (row.route, row.valid) == (route, valid), raw[row.request_id]
+        for name, value in values.items():
+            actual = row[name]
+            if isinstance(actual, dt.datetime):
+                actual = actual.replace(tzinfo=None)
+            assert actual == value, (raw[row.request_id], name, actual, value)
