@@ -2,10 +2,11 @@
 
 A plain window over all rows of a key puts a hot key (a bot with a large
 share of all rows) into one task. Here rows are first reduced to one row
-per (key, instant); the gap test then runs in windows per (key, hour), and
-the few values that cross hour boundaries (the previous instant before an
-hour, the last session start before an hour) come from per-(key, hour)
-summaries, which are one row per active hour and key.
+per (key, instant); the gap test then runs in windows per (key, bucket),
+a bucket being a minute by default, and the few values that cross bucket
+boundaries (the previous instant before a bucket, the last session start
+before a bucket) come from per-(key, bucket) summaries, one row per active
+bucket and key, whose windows per key are bounded by the span of time.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewatch.functions.time import hour_of
 
 
-def sessionize(rows: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Distinct (key, ts) with `session_start`, the first instant of its session."""
-    instants = rows.select(key, ts).distinct().withColumn("_bucket", hour_of(F.col(ts)))
+def sessionize(rows: DataFrame, key: str, ts: str, gap_seconds: int, bucket: str = "minute") -> DataFrame:
+    """Distinct (key, ts) with `session_start`, the first instant of its session.
+
+    `bucket` is a `date_trunc` unit that splits each key's instants into tasks.
+    """
+    instants = rows.select(key, ts).distinct().withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     instants = instants.withColumn("_prev", F.lag(ts).over(in_bucket))
     buckets = instants.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"))
@@ -38,7 +41,7 @@ def sessionize(rows: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFram
     return result.select(key, ts, F.coalesce(F.col("_start_here"), F.col("_carried")).alias("session_start"))
 
 
-def creation_sessions(pages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def creation_sessions(pages: DataFrame, gap_seconds: int = 1800, bucket: str = "minute") -> DataFrame:
     """Per user, sessions of page creations with gaps of at most `gap_seconds`.
 
     `pages` has user_id, rev_timestamp and domain. Columns: user_id,
@@ -46,7 +49,7 @@ def creation_sessions(pages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """
     rows = pages.select("user_id", "rev_timestamp", "domain")
     per_instant = rows.groupBy("user_id", "rev_timestamp", "domain").agg(F.count("*").alias("_n"))
-    starts = sessionize(per_instant, "user_id", "rev_timestamp", gap_seconds)
+    starts = sessionize(per_instant, "user_id", "rev_timestamp", gap_seconds, bucket)
     tagged = per_instant.join(starts, ["user_id", "rev_timestamp"])
     return tagged.groupBy("user_id", "session_start").agg(
         F.max("rev_timestamp").alias("session_end"),

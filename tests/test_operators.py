@@ -68,8 +68,9 @@ def test_sessions_match_brute_force(spark):
             rows.append((user, t, rng.choice(["a", "b", "c"])))
     aware = [(u, t.replace(tzinfo=dt.timezone.utc), d) for u, t, d in rows]
     df = spark.createDataFrame(aware, "user_id bigint, rev_timestamp timestamp, domain string").repartition(4)
-    got = {(r.user_id, r.session_start, r.session_end, r.pages, r.domains) for r in creation_sessions(df, 1800).collect()}
-    assert got == brute_sessions(rows, 1800)
+    for bucket in ("second", "minute", "hour", "day"):
+        got = {(r.user_id, r.session_start, r.session_end, r.pages, r.domains) for r in creation_sessions(df, 1800, bucket).collect()}
+        assert got == brute_sessions(rows, 1800), bucket
 
 
 def brute_components(edges):
