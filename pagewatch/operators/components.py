@@ -25,6 +25,7 @@ def link_components(edges: DataFrame, node: str, link: str, max_rounds: int = 10
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(node, link).distinct().checkpoint(eager=True)
     labels = pairs.select(node).distinct().withColumn("label", F.col(node))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         per_link = pairs.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
         per_node = pairs.join(per_link, link).groupBy(node).agg(F.min("label").alias("new_label"))
@@ -36,7 +37,10 @@ def link_components(edges: DataFrame, node: str, link: str, max_rounds: int = 10
             updated = updated.checkpoint(eager=True)
         else:
             updated = updated.cache()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
+        changed = updated.filter(F.col("_changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("_changed")
         if changed == 0:
             break

@@ -175,7 +175,18 @@ def article_counts_by_domain(archive: DataFrame) -> DataFrame:
 
 
 def replayed_frames(messages: DataFrame) -> DataFrame:
-    """Message payloads received in two or more frames."""
+    """Message payloads received in two or more frames.
+
+    Payloads are first grouped by two independent 64-bit hashes, so only
+    16 bytes per frame are shuffled; only frames whose hashes repeat are
+    then grouped on the exact payload, which keeps the result exact.
+    """
+    hashed = messages.select(
+        "frame_id", F.xxhash64("value").alias("_h1"), F.xxhash64(F.lit("salt"), "value").alias("_h2")
+    )
+    repeated = hashed.groupBy("_h1", "_h2").agg(F.count("*").alias("_n")).filter(F.col("_n") >= 2)
+    candidates = hashed.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi").select("frame_id")
+    messages = messages.join(candidates, "frame_id", "left_semi")
     per_connection = messages.groupBy("value", "connection_id").agg(
         F.count("*").alias("n"), F.min("frame_id").alias("first"), F.max("frame_id").alias("last")
     )
