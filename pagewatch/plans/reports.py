@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewatch.functions.time import HOUR, floor_hour, hour_of, plus_hours, ts_lit
-from pagewatch.operators.keyed import in_window
+from pagewatch.operators.keyed import bots_only, in_window
 
 # Bound on rows of a broadcast side built from run hours and ranks alone.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -86,7 +86,7 @@ def domain_report_history(
     first, last = _bounds(first_hour, last_hour)
     rows = _rows_for(page_time, width, first, last)
     if bots:
-        rows = rows.filter(F.col("user_is_bot") == F.lit(True))
+        rows = bots_only(rows)
     hourly = rows.groupBy(hour_of(F.col("rev_timestamp")).alias("hour"), "domain").agg(F.count("*").alias("n"))
     if width == 1:
         windows = _end_between(hourly.withColumnRenamed("hour", "start_hour").withColumn(
