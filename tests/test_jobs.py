@@ -163,3 +163,26 @@ def test_serve_request_log_sizes(spark, root):
     domains = entrypoints.domains(spark, root).count()
     assert {r.answer_rows for r in got.filter("valid and route = 'get_domains'").collect()} <= {domains}
     assert all(not math.isnan(float(r.answer_rows)) for r in got.filter("valid").collect())
+
+
+def test_tables_never_written_read_as_empty(spark, tmp_path):
+    out = str(tmp_path / "nothing")
+    for name in ("domain_table", "user_table", "user_time_table", "page_table", "page_time_table"):
+        view = store.read_view(spark, out, name)
+        assert view.count() == 0 and "ord" in view.columns
+    for name in ("domain_stats", "domain_bot_stats", "user_stats"):
+        assert store.read_report(spark, out, name).count() == 0
+    assert jobs.read_views(spark, out).count() == 0
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from pagewatch.session import checkpoint_root, job_folder
+    root = checkpoint_root(spark)
+    assert root == checkpoint_root(spark)
+    a, b = job_folder(spark, "x"), job_folder(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/"))
+
+
+def test_time_keyed_span_read_rejects_other_views(spark, tmp_path):
+    with pytest.raises(ValueError):
+        store.read_view(spark, str(tmp_path), "page_table", span=("2026-03-10 00:00:00", "2026-03-10 01:00:00"))
