@@ -188,3 +188,10 @@ def test_bot_score_held_out_auc(spark):
     if held.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="label").evaluate(held)
         assert auc >= 0.9
+
+
+def test_long_chain_is_one_component(spark):
+    rows = [(i, f"n{i}") for i in range(300)] + [(i + 1, f"n{i}") for i in range(299)] + [(1000, "alone")]
+    df = spark.createDataFrame(rows, "user_id long, user_text string")
+    got = {r.user_id: (r.component, r.size) for r in link_components(df, "user_id", "user_text").collect()}
+    assert got == {i: (0, 300) for i in range(300)} | {1000: (1000, 1)}
