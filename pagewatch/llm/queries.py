@@ -7,10 +7,13 @@ table.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.llm import decontamination, html_text, language, near_dedup, warc
+from pagewatch.llm import decontamination, html_text, language, near_dedup, pieces, quality_rules, secrets, url_filter, warc
 from pagewatch.sources.tables import read_table
 
 
@@ -54,3 +57,51 @@ def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language.language_column(F.col("text"), language_model(docs)).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def piece_model() -> pieces.PieceModel:
+    """The SentencePiece model of the folder that TOKENIZER_DIR names."""
+    return pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its exact text."""
+    model = piece_model()
+    encoded = read_table(spark, root, "documents").select("doc_id", "text", pieces.encode_column(F.col("text"), model).alias("piece_ids"))
+    return encoded.select(
+        "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
+        (pieces.decode_column(F.col("piece_ids"), model) == F.col("text")).alias("decodes"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics and verdict of every document, by fixed rules and a list learned from `labels`."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    rules = quality_rules.fit(docs, read_table(spark, root, "labels"))
+    return quality_rules.judged(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def _is_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span.kind == kind
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets found in every document: counts, all spans, and a digest of the fixed ones."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", secrets.spans_column(F.col("text"), secrets.fit(docs)).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [
+        F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")
+    ]
+    fixed = F.filter("spans", lambda s: s.kind != "tagged")
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's trust."""
+    return url_filter.judged_urls(read_table(spark, root, "pages"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 KINDS = ("assign", "access", "hex", "tagged")
+MASK = "[SECRET]"
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 20_000
 _CONTEXT = 10
@@ -229,7 +230,7 @@ def spans(text: str, field: Field) -> list[tuple[str, int, int]]:
             piece = text[tokens[first][0] : tokens[last][1]]
             start = tokens[first][0] + len(piece) - len(piece.lstrip(_QUOTES))
             end = start + len(piece.strip(_QUOTES + "."))
-            if start < end and not any(start < e and s < end for _, s, e in found if _ != "tagged"):
+            if start < end and not any(start < e and s < end for _, s, e in found):
                 found.append(("tagged", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -246,3 +247,24 @@ def spans_column(text: Column, field: Field) -> Column:
             yield pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in spans(t or "", field)] for t in texts], dtype=object)
 
     return find(text)
+
+
+def redacted(text: str, found: list[tuple[str, int, int]], mask: str = MASK) -> str:
+    """A text with `mask` in place of each secret; overlapping ones share a mask."""
+    parts, at = [], 0
+    for _, start, end in found:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def redacted_column(text: Column, field: Field) -> Column:
+    """A text column without its secrets; null stays null."""
+
+    @F.pandas_udf("string")
+    def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([None if t is None else redacted(t, spans(t, field)) for t in texts], dtype=object)
+
+    return redact(text)
