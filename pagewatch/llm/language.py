@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewatch.llm.sampling import drawn
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -150,16 +152,14 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Network:
-    """Train on at most `sample_rows` labelled texts, drawn by a hash of the text.
+    """Train on about `sample_rows` labelled texts at most, drawn by a hash of the text.
 
     Each gives its first `SAMPLE_CHARS` characters. Null texts and labels are
     not used.
     """
-    text, label = F.col(text_col), F.col(label_col)
-    keys = labelled.filter(text.isNotNull() & label.isNotNull()).select(
-        F.xxhash64(text).alias("draw"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), label.alias("label")
-    )
-    rows = keys.orderBy("draw", "label").limit(sample_rows).collect()
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter("text IS NOT NULL AND label IS NOT NULL")
+    sample = drawn(usable, F.col("text"), sample_rows).select("_draw", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
+    rows = sorted(sample.collect(), key=lambda r: r["_draw"])
     if not any(_LETTER.search(r.text) for r in rows):
         raise ValueError("no labelled text with a letter to learn from")
     return train([r.text for r in rows], [r.label for r in rows])

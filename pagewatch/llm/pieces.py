@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 _COMMIT_EVERY = 64
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -86,8 +86,9 @@ class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.longest = max(map(len, model.ids), default=1)
+        self.known = {piece: piece for piece in model.ids}
         self.edge = cache(self._edge)
-        self.apart = lru_cache(2 * REMEMBERED)(self._apart)
+        self.apart = lru_cache(REMEMBERED)(self._apart)
         self.word = lru_cache(REMEMBERED)(lambda text: tuple(self.search(text)))
         self.words_end = not any(SPACE in piece.lstrip(SPACE) for piece in model.ids)
 
@@ -125,12 +126,12 @@ class Encoder:
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of a text, each given out as soon as no path can change it."""
-        known, apart, longest = self.model.ids, self.apart, self.longest
+        known, apart, longest = self.known.get, self.apart, self.longest
         pieces, final = [""], 0
         for end in range(1, len(text) + 1):
             for start in range(end - 1, max(final, end - longest) - 1, -1):
-                piece = text[start:end]
-                if (piece in known or start == end - 1) and apart(pieces[start - final], piece):
+                piece = known(text[start:end]) or (text[start] if start == end - 1 else None)
+                if piece and apart(pieces[start - final], piece):
                     pieces.append(piece)
                     break
             if len(pieces) > longest + _COMMIT_EVERY:

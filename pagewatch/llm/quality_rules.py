@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewatch.llm.sampling import drawn
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 6_000
@@ -161,18 +163,17 @@ def learn(rows: Rows, min_precision: float = MIN_PRECISION) -> list[Rule]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Learn rules from at most `sample_rows` labelled documents, drawn by a hash of their id.
+    """Learn rules from about `sample_rows` labelled documents at most, drawn by a hash of their id.
 
     `labels` has doc_id and quality (0 is bad); null labels are not used.
     Documents that fail the fixed rules teach nothing.
     """
-    drawn = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    usable = labels.select("doc_id", "quality").filter("doc_id IS NOT NULL AND quality IS NOT NULL")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn(usable, F.col("doc_id"), sample_rows)), "doc_id")
     rows = with_statistics(texts).filter(~base_failed()).select(
-        "doc_id", (F.col("quality") == 0).alias("bad"), *[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
+        "_draw", (F.col("quality") == 0).alias("bad"), *[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
     )
-    found = sorted(rows.collect(), key=lambda r: (hash(r.doc_id * 2654435761 % 2**32), r.doc_id))
+    found = sorted(rows.collect(), key=lambda r: r["_draw"])
     return learn([({k: r[k] for k in FEATURES}, r.bad) for r in found])
 
 

@@ -25,13 +25,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewatch.llm.sampling import drawn
+
 OUTSIDE, BEGIN, INSIDE = range(3)
 KINDS = ("assign", "access", "hex", "tagged")
 MASK = "[SECRET]"
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 20_000
 _CONTEXT = 10
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -200,14 +202,14 @@ def _examples(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
 
 
 def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> Field:
-    """Train on at most `sample_rows` texts of up to `SAMPLE_CHARS` characters, drawn by a hash of the text.
+    """Train on about `sample_rows` texts at most, each of up to `SAMPLE_CHARS` characters, drawn by a hash of the text.
 
     Half are drawn from texts with a digit beside a letter, where secrets are found.
     """
     texts = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).filter("text IS NOT NULL")
     mixed = texts.filter(F.col("text").rlike("[A-Za-z][0-9]"))
-    drawn = [t.orderBy(F.xxhash64("text")).limit(sample_rows // 2).collect() for t in (texts, mixed)]
-    examples = list(_examples(r.text for rows in drawn for r in rows))
+    samples = [drawn(t, F.col("text"), sample_rows // 2).collect() for t in (texts, mixed)]
+    examples = list(_examples(r.text for rows in samples for r in sorted(rows, key=lambda r: r["_draw"])))
     return train(examples or [(np.zeros(3, int), np.zeros(1, int), np.array([1.0, 0, 0]))])
 
 
