@@ -170,10 +170,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> l
     """
     usable = labels.select("doc_id", "quality").filter("doc_id IS NOT NULL AND quality IS NOT NULL")
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn(usable, F.col("doc_id"), sample_rows)), "doc_id")
-    rows = with_statistics(texts).filter(~base_failed()).select(
-        "_draw", (F.col("quality") == 0).alias("bad"), *[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
+    # The fixed rules are applied after collecting: as a filter they would move below the join, to all documents.
+    rows = with_statistics(texts).select(
+        "_draw", base_failed().alias("failed"), (F.col("quality") == 0).alias("bad"), *[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
     )
-    found = sorted(rows.collect(), key=lambda r: r["_draw"])
+    found = sorted((r for r in rows.collect() if not r.failed), key=lambda r: r["_draw"])
     return learn([({k: r[k] for k in FEATURES}, r.bad) for r in found])
 
 
