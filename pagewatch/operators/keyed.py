@@ -57,19 +57,10 @@ def bots_only(df: DataFrame) -> DataFrame:
     return df.filter(F.col("user_is_bot") == F.lit(True))
 
 
-# Largest key set broadcast to probe a big table; beyond it the probe is a shuffle join.
-PROBE_BROADCAST_LIMIT = 1_000_000
-
-
-def probe(big: DataFrame, keys: DataFrame, on: Sequence[str], limit: int = PROBE_BROADCAST_LIMIT) -> DataFrame:
+def probe(big: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of `big` whose `on` columns match a row of `keys`.
 
-    The distinct keys are counted first; up to `limit` of them are broadcast,
-    so `big` is only scanned and filtered, never shuffled. A larger key set
-    is joined with an ordinary shuffle join. `keys` is evaluated twice, so
-    callers pass a persisted frame.
+    Adaptive execution broadcasts the distinct keys when their measured size
+    allows it, and shuffles both sides otherwise.
     """
-    distinct = keys.select(*on).distinct()
-    if distinct.count() <= limit:
-        return big.join(F.broadcast(distinct), list(on), "left_semi")
-    return big.join(distinct, list(on), "left_semi")
+    return big.join(keys.select(*on).distinct(), list(on), "left_semi")

@@ -16,7 +16,7 @@ from pagewatch.operators.keyed import latest_by_key, non_null
 from pagewatch.functions.text import normalize_title
 from pagewatch.plans import views
 from pagewatch.schemas import EVENT_FIELDS
-from pagewatch.sources.topic import payload_text
+from pagewatch.sources.topic import parse_payload, payload_text
 
 
 def redelivery_audit(archive: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def int32_overflow_audit(archive: DataFrame) -> DataFrame:
 
 def unknown_fields_audit(records: DataFrame) -> DataFrame:
     """Top-level payload fields outside the event schema, with where they first appear."""
-    keys = F.json_object_keys(payload_text(F.col("value")))
+    keys = F.when(parse_payload(F.col("value")).isNotNull(), F.json_object_keys(payload_text(F.col("value"))))
     known = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     unknown = F.array_except(F.array_distinct(keys), known)
     fields = records.select("partition", "offset", F.explode(unknown).alias("field"))

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import HOUR, floor_hour, hour_of, plus_hours, ts_lit
 from pagewatch.operators.keyed import bots_only, in_window
 
-# Bound on rows of a broadcast side built from run hours and ranks alone.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _windows_of_hour(hourly: DataFrame, width: int, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
     """Spread each hourly row over the `width`-hour windows that contain its hour.
@@ -149,8 +146,6 @@ def user_report_history(
     winner_hours = winners.select(
         "start_hour", "user_id", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("_i")
     ).withColumn("hour", plus_hours(F.col("start_hour"), F.col("_i"))).drop("_i")
-    if first is not None and (int((last - first) / HOUR) + 1) * k * width <= BROADCAST_ROW_LIMIT:
-        winner_hours = F.broadcast(winner_hours)
     titled = rows.filter(F.col("page_title").isNotNull()).select("hour", "user_id", "page_title")
     titles = (
         titled.join(winner_hours, ["hour", "user_id"])

@@ -16,13 +16,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, **options: str) -> DataFrame:
     """A streaming read of table `name` under `root`, as new files arrive.
 
-    The table may be a single `name.parquet` file beside other tables, so the
-    folder is watched with a file-name filter; the schema comes from the
-    table itself.
+    A table that is a folder of part files is watched itself. One that is a
+    single `name.parquet` file lies beside other tables, so their folder is
+    watched with a file-name filter. The schema comes from the table.
     """
     prepare(spark)
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(root.rstrip("/"))
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return reader.parquet(table.toString())
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

@@ -10,8 +10,11 @@ of the wrong type (a number in quotes included) nulls that column only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pagewatch.functions.time import parse_event_time
 from pagewatch.operators.ordering import dense_rank_by
@@ -47,14 +50,31 @@ def read_topic(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
     return reader.load(path) if path is not None else reader.load()
 
 
+#: Text fields of the event schema that flat events carry.
+TEXT_FIELDS = ("page_title", "rev_timestamp", "meta.domain", "performer.user_text")
+
+
 def payload_text(value: Column) -> Column:
     """The payload decoded as UTF-8, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
 def parse_payload(value: Column) -> Column:
-    """The event struct of a binary payload against the fixed schema."""
-    return F.from_json(payload_text(value), EVENT)
+    """The event struct of a binary payload against the fixed schema.
+
+    Null unless the payload is exactly one JSON object. Parsing it as the only
+    element of a list rejects text after the object. A text field that holds
+    another JSON type is null: the reader would give its JSON text.
+    """
+    text = payload_text(value)
+    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(EVENT), {"allowSingleQuotes": "false"})
+    event = F.when(F.size(events) == 1, events[0])
+    document, strict = F.try_parse_json(text), event
+    for path in TEXT_FIELDS:
+        field = reduce(lambda struct, name: struct[name], path.split("."), event)
+        kind = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant"))
+        strict = strict.withField(path, F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", field))
+    return strict
 
 
 def event_columns(event: Column) -> list[Column]:
