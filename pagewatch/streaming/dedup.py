@@ -1,11 +1,14 @@
-"""A deduplicated event stream: each event id emitted once, at its first delivery.
-
-Per micro-batch, the earliest record of each event id is kept, then ids
-emitted by earlier batches are dropped (an anti-join with the emitted
-table), and the rest is appended as part `batch=<id>` of the output. A
-replayed batch rewrites its own part from the same earlier parts, so
-nothing is emitted twice across a restart. Records without an event id,
-including unparsable payloads, are not emitted.
+"""A deduplicated event stream: one record per event id, its first delivery.
+
+Per micro-batch, the earliest record of each event id is kept, then those
+that an earlier batch emitted at the same or an earlier place in arrival
+order are dropped, and the rest is appended as part `batch=<id>` of the
+output. Topic partitions are read at their own pace, so a batch may bring an
+earlier delivery of an event that is already out; it is emitted as a
+correction, and `read_emitted` lets the earliest delivery win. A replayed
+batch rewrites its own part from the same earlier parts, so nothing is
+emitted twice across a restart. Records without an event id, including
+unparsable payloads, are not emitted.
 """
 
 from __future__ import annotations
@@ -32,25 +35,34 @@ def _emitted_schema() -> T.StructType:
     ])
 
 
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """The record of each event id that arrived first, with the same columns."""
+    rest = [c for c in events.columns if c != "event_id"]
+    first = F.min(F.struct(arrival_key().alias("_ord"), *rest)).alias("_first")
+    return events.groupBy("event_id").agg(first).select("event_id", *[F.col(f"_first.{c}").alias(c) for c in rest])
+
+
 def read_emitted(spark: SparkSession, root: str) -> DataFrame:
-    """Every emitted event with the batch that emitted it."""
+    """One row per event: its first delivery, with the batch that emitted it."""
+    return _first_deliveries(emissions(spark, root))
+
+
+def emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every emitted record in the output, corrections and what they correct included."""
     if not path_exists(spark, f"{root}/emitted"):
         return spark.createDataFrame([], _emitted_schema())
     return spark.read.schema(_emitted_schema()).parquet(f"{root}/emitted")
 
 
 def dedup_batch(records: DataFrame, batch_id: int, root: str) -> None:
-    """Emit the first deliveries of one micro-batch that no earlier batch emitted."""
+    """Emit the first deliveries of one micro-batch, unless an earlier batch emitted the event at least as early."""
     spark = records.sparkSession
     events = parse_records(records, event_id=True).filter(F.col("event_id").isNotNull())
-    first = events.groupBy("event_id").agg(
-        F.min(F.struct(arrival_key().alias("ord"), *[F.col(c) for c in EMITTED_COLUMNS if c != "event_id"])).alias("_r")
-    ).select("event_id", *[F.col(f"_r.{c}").alias(c) for c in EMITTED_COLUMNS if c != "event_id"])
-    first = first.persist()
+    first = _first_deliveries(events.select(*EMITTED_COLUMNS)).withColumn("ord", arrival_key()).persist()
     try:
-        earlier = read_emitted(spark, root).filter(F.col("batch") < F.lit(batch_id)).select("event_id")
-        seen = probe(earlier, first, ["event_id"])
-        fresh = first.join(seen, "event_id", "left_anti")
+        earlier = emissions(spark, root).filter(F.col("batch") < F.lit(batch_id))
+        seen = probe(earlier, first, ["event_id"]).select(F.col("event_id").alias("seen_id"), arrival_key().alias("seen_ord"))
+        fresh = first.join(seen, (F.col("event_id") == F.col("seen_id")) & (F.col("seen_ord") <= F.col("ord")), "left_anti")
         fresh.select(*EMITTED_COLUMNS).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
     finally:
         first.unpersist()
