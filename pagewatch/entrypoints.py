@@ -17,7 +17,7 @@ from pagewatch.functions.time import HOUR, floor_hour, hour_of, to_utc
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
 from pagewatch.plans import audits, batch_serving, jobs, reports, served, views
-from pagewatch.session import job_folder
+from pagewatch.session import job_folder, stored
 from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
 from pagewatch.sources.tables import read_table, stream_table
@@ -44,23 +44,23 @@ def flatten_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_table(spark: SparkSession, root: str) -> DataFrame:
-    return views.build_view("domain_table", flat_events(spark, root))
+    return jobs.store_view(spark, flat_events(spark, root), job_folder(spark, "view"), "domain_table")
 
 
 def user_table(spark: SparkSession, root: str) -> DataFrame:
-    return views.build_view("user_table", flat_events(spark, root))
+    return jobs.store_view(spark, flat_events(spark, root), job_folder(spark, "view"), "user_table")
 
 
 def user_time_table(spark: SparkSession, root: str) -> DataFrame:
-    return views.build_view("user_time_table", flat_events(spark, root))
+    return jobs.store_view(spark, flat_events(spark, root), job_folder(spark, "view"), "user_time_table")
 
 
 def page_table(spark: SparkSession, root: str) -> DataFrame:
-    return views.build_view("page_table", flat_events(spark, root))
+    return jobs.store_view(spark, flat_events(spark, root), job_folder(spark, "view"), "page_table")
 
 
 def page_time_table(spark: SparkSession, root: str) -> DataFrame:
-    return views.build_view("page_time_table", flat_events(spark, root))
+    return jobs.store_view(spark, flat_events(spark, root), job_folder(spark, "view"), "page_time_table")
 
 
 def latest_event_per_page(spark: SparkSession, root: str) -> DataFrame:
@@ -90,18 +90,25 @@ def user_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_stats_history(spark: SparkSession, root: str) -> DataFrame:
-    page_time = views.page_time_table(flat_events(spark, root))
-    return reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=1)
+    page_time = views.page_time_table(flat_events(spark, root, _span(FIRST_HOUR, LAST_HOUR, 1)))
+    report = reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=1)
+    return _stored_history(spark, report, "domain_stats")
 
 
 def domain_bot_stats_history(spark: SparkSession, root: str) -> DataFrame:
-    page_time = views.page_time_table(flat_events(spark, root))
-    return reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=6, bots=True)
+    page_time = views.page_time_table(flat_events(spark, root, _span(FIRST_HOUR, LAST_HOUR, 6)))
+    report = reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=6, bots=True)
+    return _stored_history(spark, report, "domain_bot_stats")
 
 
 def user_stats_history(spark: SparkSession, root: str) -> DataFrame:
-    user_time = views.user_time_table(flat_events(spark, root))
-    return reports.user_report_history(user_time, FIRST_HOUR, LAST_HOUR, width=6, k=20)
+    user_time = views.user_time_table(flat_events(spark, root, _span(FIRST_HOUR, LAST_HOUR, 6)))
+    report = reports.user_report_history(user_time, FIRST_HOUR, LAST_HOUR, width=6, k=20)
+    return _stored_history(spark, report, "user_stats")
+
+
+def _stored_history(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    return jobs.store_report(report, name, jobs.run_hours(spark, FIRST_HOUR, LAST_HOUR), job_folder(spark, "history"))
 
 
 # Served queries.
@@ -236,7 +243,8 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, root: str) -> DataFrame:
-    return audits.rejected_events(topic.parse_events(topic.read_records(spark, root), keep_value=True))
+    rejected = audits.rejected_events(topic.parse_events(topic.read_records(spark, root), keep_value=True))
+    return stored(rejected, "quarantine")
 
 
 def sse_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +332,7 @@ def rebuild_views_from_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_reports(spark: SparkSession, root: str) -> DataFrame:
-    events = flat_events(spark, root)
+    events = flat_events(spark, root, _span(AS_OF, AS_OF, 6))
     return jobs.hourly_reports(
         spark, views.page_time_table(events), views.user_time_table(events), AS_OF, job_folder(spark, "reports")
     )
@@ -337,7 +345,7 @@ def stored_view_hourly_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_backfill(spark: SparkSession, root: str) -> DataFrame:
-    events = flat_events(spark, root)
+    events = flat_events(spark, root, _span(FIRST_HOUR, LAST_HOUR, 6))
     return jobs.report_backfill(
         spark, views.page_time_table(events), views.user_time_table(events), read_table(spark, root, "report_runs"),
         FIRST_HOUR, LAST_HOUR, job_folder(spark, "backfill"),
@@ -345,28 +353,37 @@ def report_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streaming jobs over the captured topic records, run until the captured input is drained.
+# `out` names the folder of a job's output and checkpoint: a run given the folder of an
+# earlier one resumes where that stopped. Without it the job starts anew.
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "feed_messages", maxFilesPerTrigger="1")
 
 
-def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "ingest")
+def stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "ingest")
     query = ingest.start_ingest(_topic_stream(spark, root), f"{out}/views", f"{out}/checkpoint", DRAIN)
     query.awaitTermination()
     return ingest.stored_views(spark, f"{out}/views")
 
 
-def backfill_then_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "store")
+def backfill_then_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "store")
     ingest.backfill(spark, flat_events(spark, root), f"{out}/views")
     query = ingest.start_ingest(_topic_stream(spark, root), f"{out}/views", f"{out}/checkpoint", DRAIN)
     query.awaitTermination()
     return ingest.stored_views(spark, f"{out}/views")
 
 
-def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "dedup")
+def compact_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "store")
+    backfill_then_stream(spark, root, out)
+    jobs.compact_views(spark, f"{out}/views")
+    return ingest.stored_views(spark, f"{out}/views")
+
+
+def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "dedup")
     query = dedup.start_dedup(_topic_stream(spark, root), f"{out}/events", f"{out}/checkpoint", DRAIN)
     query.awaitTermination()
     ranks = topic.parse_events(topic.read_records(spark, root)).select("partition", "offset", "seq")
@@ -376,22 +393,22 @@ def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_domain_hour_counts(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "counts")
+def stream_domain_hour_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "counts")
     query = counts.start_counts(_topic_stream(spark, root), f"{out}/counts", f"{out}/checkpoint", DRAIN)
     query.awaitTermination()
     return counts.hour_counts(spark, f"{out}/counts")
 
 
-def stream_user_creation_sessions(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "sessions")
+def stream_user_creation_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "sessions")
     query = stream_sessions.start_sessions(_topic_stream(spark, root), f"{out}/sessions", f"{out}/checkpoint", DRAIN, SESSION_GAP_SECONDS)
     query.awaitTermination()
     return stream_sessions.current_sessions(spark, f"{out}/sessions")
 
 
-def feed_to_views(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "feed")
+def feed_to_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "feed")
     frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
     relay.start_relay(frames_stream, f"{out}/relay-checkpoint", path=f"{out}/topic", trigger=DRAIN).awaitTermination()
     schema = spark.read.parquet(f"{out}/topic").schema
@@ -400,8 +417,8 @@ def feed_to_views(spark: SparkSession, root: str) -> DataFrame:
     return ingest.stored_views(spark, f"{out}/views")
 
 
-def feed_relay(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "relay")
+def feed_relay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "relay")
     frames_stream = stream_table(spark, root, "feed_frames", maxFilesPerTrigger="1")
     query = relay.start_relay(frames_stream, f"{out}/checkpoint", path=f"{out}/topic", trigger=DRAIN)
     query.awaitTermination()

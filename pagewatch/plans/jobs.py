@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions.time import HOUR, floor_hour, ts_lit
+from pagewatch.functions.time import HOUR, floor_hour, plus_hours, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.plans import reports, views
-from pagewatch.schemas import STACKED_REPORTS, VIEW_KEYS, VIEW_NAMES
+from pagewatch.schemas import STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
 from pagewatch.sources import store
 from pagewatch.sources.topic import archive_key
 
@@ -23,6 +23,9 @@ VIEW_KEY_COLUMNS = {
     "user_time_table": (("rev_timestamp", "user_text"), True),
 }
 
+# Hours that each report's window covers.
+REPORT_HOURS = {"domain_stats": 1, "domain_bot_stats": 6, "user_stats": 6}
+
 
 def view_rows(name: str, events: DataFrame, order: str = "ord") -> DataFrame:
     """The rows of view `name` over `events`, reduced to one per key, with `order` kept."""
@@ -64,6 +67,17 @@ def read_views(spark: SparkSession, root: str) -> DataFrame:
     return views.stack_views({name: store.read_view(spark, root, name) for name in VIEW_NAMES})
 
 
+def store_view(spark: SparkSession, events: DataFrame, root: str, name: str) -> DataFrame:
+    """Write view `name` of archive flat events under `root`, replacing it, and return it as stored."""
+    store.replace_view(view_rows(name, events.withColumn("ord", archive_key())), root, name)
+    return store.read_view(spark, root, name).select(*VIEW_COLUMNS[name])
+
+
+def compact_views(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Rewrite each stored view as one part; returns the folders of the parts made obsolete, per view."""
+    return {name: store.compact_view(spark, root, name) for name in VIEW_NAMES}
+
+
 def rebuild_views(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Rebuild all five views under `root` from archive flat events, replacing their content.
 
@@ -99,22 +113,38 @@ def _stack_reports(domain: DataFrame | None, bots: DataFrame | None, users: Data
     return stacked
 
 
-def store_reports(domain: DataFrame, bots: DataFrame, users: DataFrame, root: str) -> None:
-    """Store the three reports as one row per start_hour, replacing rerun hours."""
-    store.write_report(reports.pack_domain_report(domain), root, "domain_stats")
-    store.write_report(reports.pack_domain_report(bots), root, "domain_bot_stats")
-    store.write_report(reports.pack_user_report(users), root, "user_stats")
+def store_report(flat: DataFrame, name: str, run_hours: DataFrame, root: str) -> DataFrame:
+    """Store report `name` as one row per start_hour and return all of it as stored.
 
+    `run_hours` (column `end_hour`) names the runs that `flat` answers: their
+    stored rows are replaced, also by nothing, and all others stay.
+    """
+    pack = reports.pack_user_report if name == "user_stats" else reports.pack_domain_report
+    start_hours = run_hours.select(plus_hours(F.col("end_hour"), -REPORT_HOURS[name]).alias("start_hour"))
+    store.write_report(pack(flat), root, name, start_hours)
+    return read_report(run_hours.sparkSession, root, name)
 
-def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The three stored reports as stacked flat rows."""
+
+def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored report `name` as flat rows."""
+    unpack = reports.unpack_user_report if name == "user_stats" else reports.unpack_domain_report
+    return unpack(store.read_report(spark, root, name))
+
+
+def store_reports(domain: DataFrame, bots: DataFrame, users: DataFrame, run_hours: DataFrame, root: str) -> DataFrame:
+    """Store the three reports of `run_hours` and return everything stored, stacked."""
     return _stack_reports(
-        reports.unpack_domain_report(store.read_report(spark, root, "domain_stats")),
-        reports.unpack_domain_report(store.read_report(spark, root, "domain_bot_stats")),
-        reports.unpack_user_report(store.read_report(spark, root, "user_stats")),
+        store_report(domain, "domain_stats", run_hours, root),
+        store_report(bots, "domain_bot_stats", run_hours, root),
+        store_report(users, "user_stats", run_hours, root),
     )
 
 
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The three stored reports as stacked flat rows."""
+    return _stack_reports(*[read_report(spark, root, name) for name in REPORT_HOURS])
+
+
 def hourly_reports(
     spark: SparkSession, page_time: DataFrame, user_time: DataFrame, as_of: str | dt.datetime, root: str,
     order: str = "seq",
@@ -126,9 +156,8 @@ def hourly_reports(
     domain = reports.domain_stats(page_time, as_of)
     bots = reports.domain_bot_stats(page_time, as_of)
     users = reports.user_stats(user_time, as_of, order=order)
-    store_reports(domain, bots, users, root)
     h = floor_hour(as_of)
-    stored = read_reports(spark, root)
+    stored = store_reports(domain, bots, users, run_hours(spark, h, h), root)
     return stored.filter(F.col("end_hour") == ts_lit(h))
 
 
@@ -143,14 +172,16 @@ def hourly_reports_from_store(
     return hourly_reports(spark, page_time, user_time, as_of, reports_root, order="ord")
 
 
+def run_hours(spark: SparkSession, first_hour: str | dt.datetime, last_hour: str | dt.datetime) -> DataFrame:
+    """Every whole hour in [first, last] (column `end_hour`)."""
+    hours = F.sequence(ts_lit(floor_hour(first_hour)), ts_lit(floor_hour(last_hour)), F.expr("INTERVAL 1 HOUR"))
+    return spark.range(1).select(F.explode(hours).alias("end_hour"))
+
+
 def missing_run_hours(spark: SparkSession, runs: DataFrame, first_hour: str | dt.datetime, last_hour: str | dt.datetime) -> DataFrame:
     """Hours in [first, last] without a run whose status is exactly 'succeeded' (column `end_hour`)."""
-    first, last = floor_hour(first_hour), floor_hour(last_hour)
-    hours = spark.range(1).select(
-        F.explode(F.sequence(ts_lit(first), ts_lit(last), F.expr("INTERVAL 1 HOUR"))).alias("end_hour")
-    )
     succeeded = runs.filter(F.col("status") == F.lit("succeeded")).select(F.col("scheduled_hour").alias("end_hour"))
-    return hours.join(succeeded, "end_hour", "left_anti")
+    return run_hours(spark, first_hour, last_hour).join(succeeded, "end_hour", "left_anti")
 
 
 def report_backfill(
@@ -170,7 +201,6 @@ def report_backfill(
     domain = reports.domain_report_history(page_time, first_hour, last_hour, width=1, run_hours=hours)
     bots = reports.domain_report_history(page_time, first_hour, last_hour, width=6, bots=True, run_hours=hours)
     users = reports.user_report_history(user_time, first_hour, last_hour, width=6, k=20, run_hours=hours)
-    store_reports(domain, bots, users, root)
-    stored = read_reports(spark, root).withColumn("run_hour", F.col("end_hour"))
+    stored = store_reports(domain, bots, users, hours, root).withColumn("run_hour", F.col("end_hour"))
     recomputed = stored.join(hours.withColumnRenamed("end_hour", "run_hour"), "run_hour", "left_semi")
     return recomputed.select("run_hour", *[f.name for f in STACKED_REPORTS.fields])

@@ -7,11 +7,12 @@ produced the row. The two views keyed on event time are also partitioned by
 a later part replaces earlier rows with the same key: an upsert. A part is
 written with overwrite, so a retried or replayed write replaces its own
 output and never duplicates it. `compact_view` rewrites the latest rows as a
-single part, which keeps the number of small files bounded.
+single part and retires the parts it read: readers skip them from then on.
 
 A report table holds one row per `start_hour` (partition folders), written
 with dynamic partition overwrite, so recomputing an hour replaces that
-hour's row and leaves every other hour as it was.
+hour's row and leaves every other hour as it was. An hour recomputed as
+empty holds a blank row, which readers skip.
 """
 
 from __future__ import annotations
@@ -41,10 +42,14 @@ def _view_schema(name: str) -> T.StructType:
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The stored layout of view rows: view columns, `ord`, and `event_date` for time-keyed views."""
+    """The stored layout of view rows: view columns, `ord`, and `event_date` for time-keyed views.
+
+    Dates are gathered before the write, so that the number of files follows
+    the amount of data instead of tasks times dates; large dates stay split.
+    """
     rows = rows.select(*VIEW_COLUMNS[name], "ord")
     if name in TIME_KEYED:
-        rows = rows.withColumn("event_date", F.to_date("rev_timestamp"))
+        rows = rows.withColumn("event_date", F.to_date("rev_timestamp")).hint("rebalance", F.col("event_date"))
     return rows
 
 
@@ -69,40 +74,60 @@ def write_view_part(rows: DataFrame, root: str, name: str, batch_id: int) -> Non
     writer.parquet(f"{root}/{name}/batch={batch_id}")
 
 
-def replace_view(rows: DataFrame, root: str, name: str, batch_id: int = ARCHIVE_BATCH) -> None:
-    """Replace every part of view `name` with `rows` as part `batch_id`."""
-    stored = _stored(rows, name).withColumn("batch", F.lit(batch_id))
+def replace_view(rows: DataFrame, root: str, name: str) -> None:
+    """Replace every part of view `name` with `rows` as its archive part."""
+    stored = _stored(rows, name).withColumn("batch", F.lit(ARCHIVE_BATCH))
     stored.write.mode("overwrite").partitionBy(*_partitions(name, "batch")).parquet(f"{root}/{name}")
 
 
 def has_part(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
     """True when part `batch_id` of view `name` was written completely."""
-    return path_exists(spark, f"{root}/{name}/batch={batch_id}/_SUCCESS")
+    marks = [f"{root}/{name}/batch={batch_id}/_SUCCESS"]
+    if batch_id == ARCHIVE_BATCH:
+        marks.append(f"{root}/{name}/_SUCCESS")
+    return any(path_exists(spark, mark) for mark in marks)
+
+
+def _part_numbers(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of the completely written parts of view `name`, retired ones included."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    numbers = [int(part.removeprefix("batch=")) for part in names if part.startswith("batch=")]
+    return [n for n in numbers if has_part(spark, root, name, n)]
+
+
+def _retired_parts(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The parts of view `name` that compactions replaced: one number per earlier write."""
+    folder = f"{root}/{name}/_retired"
+    if not path_exists(spark, folder):
+        return []
+    return [row.part for row in spark.read.schema("part int").parquet(f"{folder}/*").collect()]
 
 
 def read_view_parts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All stored rows of view `name` with `ord` and `batch`, before the latest-row rule."""
+    """The rows of all parts of view `name` in use, with `ord` and `batch`, before the latest-row rule."""
     schema = _view_schema(name).add("batch", T.IntegerType())
     if name in TIME_KEYED:
         schema = schema.add("event_date", T.DateType())
     if not path_exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{name}")
+    parts = spark.read.schema(schema).parquet(f"{root}/{name}")
+    retired = _retired_parts(spark, root, name)
+    return parts.filter(~F.col("batch").isin(retired)) if retired else parts
 
 
 def read_view(
-    spark: SparkSession, root: str, name: str, before_batch: int | None = None,
+    spark: SparkSession, root: str, name: str,
     span: tuple[str | dt.datetime, str | dt.datetime] | None = None,
 ) -> DataFrame:
-    """View `name` as stored: the latest row per key across all parts (or parts before a batch).
+    """View `name` as stored: the latest row per key across all parts.
 
     `span` = (start, end) keeps the rows of a time-keyed view with event time
     in [start, end); only the dates of the span are listed and read, and
     since event time is part of the key the latest-row rule stays exact.
     """
     parts = read_view_parts(spark, root, name)
-    if before_batch is not None:
-        parts = parts.filter(F.col("batch") < F.lit(before_batch))
     if span is not None:
         if name not in TIME_KEYED:
             raise ValueError(f"{name} is not keyed on event time")
@@ -111,23 +136,45 @@ def read_view(
             (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
             & (F.col("rev_timestamp") >= ts_lit(start)) & (F.col("rev_timestamp") < ts_lit(end))
         )
+    return _latest(parts, name)
+
+
+def _latest(parts: DataFrame, name: str) -> DataFrame:
     latest = latest_by_key(parts.drop("batch", "event_date"), list(VIEW_KEYS[name]), order="ord")
     return latest.select(*VIEW_COLUMNS[name], "ord")
 
 
-def compact_view(spark: SparkSession, root: str, name: str, into_batch: int) -> None:
-    """Rewrite the view's latest rows as part `into_batch` and drop nothing else.
+def compact_view(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Rewrite view `name` as one part and retire the parts it replaces; returns their folders.
 
-    Parts before `into_batch` stay readable; they no longer change the result,
-    so a cleanup job may remove them once the compacted part is complete.
+    Rows keep their arrival keys, so events that arrive or are replayed later
+    still meet the same rule. The new part is complete before the old ones are
+    retired: readers see the same rows at any moment, and an interrupted run
+    loses none. Retired folders are no longer read; whoever owns the store may
+    delete them once no earlier reader is left.
+    """
+    if not path_exists(spark, f"{root}/{name}"):
+        return []
+    numbers = _part_numbers(spark, root, name)
+    live = sorted(set(numbers) - set(_retired_parts(spark, root, name)))
+    if len(live) < 2:
+        return []
+    part = min(*numbers, ARCHIVE_BATCH) - 1
+    write_view_part(_latest(read_view_parts(spark, root, name).filter(F.col("batch").isin(live)), name), root, name, part)
+    retired = spark.createDataFrame([(n,) for n in live], "part int").coalesce(1)
+    retired.write.mode("overwrite").parquet(f"{root}/{name}/_retired/{-part}")
+    return [f"{root}/{name}/batch={n}" for n in live]
+
+
+def write_report(packed: DataFrame, root: str, name: str, start_hours: DataFrame) -> None:
+    """Store report rows (one per start_hour), replacing exactly the hours in `start_hours`.
+
+    An hour without a row in `packed` gets a blank one, which replaces what an
+    earlier run stored for it.
     """
-    write_view_part(read_view(spark, root, name), root, name, into_batch)
-
-
-def write_report(packed: DataFrame, root: str, name: str) -> None:
-    """Store report rows (one per start_hour), replacing only the hours written."""
     (
-        packed.select(*[f.name for f in REPORT_TABLES[name].fields])
+        start_hours.select("start_hour").distinct().join(packed, "start_hour", "left")
+        .select(*[f.name for f in REPORT_TABLES[name].fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("start_hour")
@@ -141,4 +188,4 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not path_exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema)
     stored = spark.read.schema(schema).parquet(f"{root}/{name}")
-    return stored.select(*[f.name for f in schema.fields])
+    return stored.filter(F.col("statistics").isNotNull()).select(*[f.name for f in schema.fields])

@@ -58,6 +58,16 @@ def test_hourly_reports_store_and_rerun(spark, events, tmp_path):
     assert spark_rows(jobs.read_reports(spark, out).filter(F.col("end_hour") == ts_lit("2026-03-10 12:00:00"))) == spark_rows(expected)
 
 
+def test_a_rerun_over_an_empty_window_removes_the_stored_report(spark, events, tmp_path):
+    page_time, user_time = views.page_time_table(events), views.user_time_table(events)
+    out, later = str(tmp_path), "2026-03-10 13:10:00"
+    kept = spark_rows(jobs.hourly_reports(spark, page_time, user_time, later, out))
+    assert jobs.hourly_reports(spark, page_time, user_time, entrypoints.AS_OF, out).count()
+    assert jobs.hourly_reports(spark, page_time.limit(0), user_time.limit(0), entrypoints.AS_OF, out).count() == 0
+    assert spark_rows(jobs.read_reports(spark, out)) == kept
+    assert store.read_report(spark, out, "domain_bot_stats").count() == 1
+
+
 def test_report_backfill_covers_exactly_the_missing_hours(spark, root, events, tmp_path):
     runs = spark.read.parquet(f"{root}/report_runs.parquet")
     got = jobs.report_backfill(spark, views.page_time_table(events), views.user_time_table(events), runs,

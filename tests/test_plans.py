@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagewatch import entrypoints
 from pagewatch.functions.time import ts_lit
-from pagewatch.plans import jobs, views
+from pagewatch.plans import jobs, reports, views
 from pagewatch.sources import store
 from tests.conftest import data_dir
 
@@ -50,20 +50,29 @@ def test_columns_are_pruned(spark, root):
 
 
 def test_latest_row_rule_aggregates_before_the_shuffle(spark, root):
-    plan = plan_of(entrypoints.page_table(spark, root))
+    plan = plan_of(views.page_table(entrypoints.flatten_archive(spark, root)))
     assert "partial_max(struct(seq" in plan
     assert "Window" not in plan
 
 
+def top_users(spark, root):
+    user_time = views.user_time_table(entrypoints.flatten_archive(spark, root))
+    return reports.user_report_history(user_time, entrypoints.FIRST_HOUR, entrypoints.LAST_HOUR)
+
+
 def test_top_users_limit_each_window_before_the_shuffle(spark, root):
-    plan = plan_of(entrypoints.user_stats_history(spark, root))
+    plan = plan_of(top_users(spark, root))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["domain_table", "user_table", "user_time_table", "page_table", "page_time_table",
-                                  "domain_stats_history", "user_stats_history", "parse_events", "sse_messages"])
-def test_no_python_evaluation(spark, root, name):
-    plan = plan_of(getattr(entrypoints, name)(spark, root))
+@pytest.mark.parametrize("job", [
+    lambda spark, root: views.all_views(entrypoints.flatten_archive(spark, root)),
+    lambda spark, root: reports.domain_report_history(
+        views.page_time_table(entrypoints.flatten_archive(spark, root)), entrypoints.FIRST_HOUR, entrypoints.LAST_HOUR),
+    top_users, entrypoints.parse_events, entrypoints.sse_messages,
+], ids=["views", "domain report", "user report", "events", "messages"])
+def test_no_python_evaluation(spark, root, job):
+    plan = plan_of(job(spark, root))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
