@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 _COMMIT_EVERY = 64
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -42,7 +42,7 @@ class PieceModel:
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
-    texts: list[str | int] = field(repr=False)
+    texts: list[bytes] = field(repr=False)
 
     def __eq__(self, other: object) -> bool:
         return isinstance(other, PieceModel) and self.key == other.key
@@ -59,12 +59,12 @@ class PieceModel:
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 byte_ids[int(piece[1:-1], 16)] = i
-                texts.append(int(piece[1:-1], 16))
+                texts.append(bytes([int(piece[1:-1], 16)]))
             elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
-                texts.append("")
+                texts.append(b"")
             else:
                 ids[piece], scores[piece] = i, source.get_score(i)
-                texts.append(piece.replace(SPACE, " "))
+                texts.append(piece.replace(SPACE, " ").encode())
         return cls(sha256(source.serialized_model_proto()).hexdigest(), ids, scores, byte_ids, texts)
 
 
@@ -80,6 +80,28 @@ def halves(model: PieceModel, piece: str) -> tuple[str, str] | None:
     return (parts[0], parts[1]) if piece in model.scores else None
 
 
+class Words(dict):
+    """The ids of words as packed integers, searched when first asked for.
+
+    Holds at most two generations of `REMEMBERED` words; a full one replaces
+    the one before it. Long words are searched anew each time.
+    """
+
+    def __init__(self, search: Callable[[str], Iterator[int]]):
+        self.search, self.older = search, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = array("i", self.search(word)).tobytes()
+        if len(word) <= _COMMIT_EVERY:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Encoder:
     """Encodes texts with one model; keeps the words and piece pairs seen lately."""
 
@@ -89,7 +111,7 @@ class Encoder:
         self.known = {piece: piece for piece in model.ids}
         self.edge = cache(self._edge)
         self.apart = lru_cache(REMEMBERED)(self._apart)
-        self.word = lru_cache(REMEMBERED)(lambda text: tuple(self.search(text)))
+        self.words = Words(self.search)
         self.words_end = not any(SPACE in piece.lstrip(SPACE) for piece in model.ids)
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
@@ -172,19 +194,13 @@ class Encoder:
             words = _SEGMENT.findall(SPACE + text.replace(" ", SPACE))
         else:
             words = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
-        found = (self.word(w) if len(w) <= _COMMIT_EVERY else self.search(w) for w in words)
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
 
 def decode(model: PieceModel, ids: np.ndarray | list[int]) -> str:
     """The text of ids: byte runs are joined as UTF-8, and the first space is dropped."""
-    parts = [model.texts[i] for i in ids]
-    if any(isinstance(p, int) for p in parts):
-        data = b"".join(bytes([p]) if isinstance(p, int) else p.encode() for p in parts)
-        text = data.decode("utf-8", "replace")
-    else:
-        text = "".join(parts)
-    return text.removeprefix(" ")
+    data = b"".join(map(model.texts.__getitem__, np.asarray(ids, np.int32).tolist()))
+    return data.decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(1)
