@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
-A page becomes a tree. Parts that are never the article (menus, footers,
-forms, scripts, adverts, comments and so on) are left out by their element or
-by the words of their class and id. For every other node the density is its
+A page becomes a tree. Parts that are rarely the article (menus, footers,
+forms, adverts, comments and so on) are left out by their element or by the
+words of their class and id, unless they hold an article element or most of
+the text: then they are a frame around it. For every other node the density is its
 characters outside links per tag; a link's text counts for nothing. The node
 whose children have the largest sum of densities holds the main text. It is
 then widened upwards: to the enclosing article element if there is one, else
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 # Elements whose content is raw text, not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
 # Elements that are never part of an article.
-DROPPED = RAW | frozenset("head nav footer aside form button select template dialog menu svg canvas object audio video".split())
+DROPPED = RAW | frozenset("head select template svg canvas object audio video".split())
+# Elements that are not part of an article unless they wrap it.
+DOUBTFUL = frozenset("nav footer aside form button dialog menu".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand within a line of text.
@@ -41,42 +44,47 @@ SCOPES = frozenset("html body table ul ol dl article section main div td th bloc
 ROOTS = frozenset(("article", "main"))
 # Words of a class or id that mark a part as not belonging to the article.
 NOT_ARTICLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|footer|header|masthead|cookies?|consent|notice|newsletter|subscribe|popup|modal|comments?|replies|disqus|"
     r"related|share|sharing|social|widget|toolbar|pagination)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Classes and ids of reader comments, which may be longer than the article and be article elements themselves.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:[_-](?:area|list|section|thread))?(?:$|\s)", re.IGNORECASE)
 HIDING_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z|(?=[\"']))", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']++)))?+|\"[^\"]*+\"|'[^']*+'")
 
 
 class Node:
     """An element with its text pieces and child nodes in page order."""
 
-    __slots__ = ("name", "parent", "parts", "dropped", "in_article", "chars", "tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "dropped", "doubt", "root", "chars", "holds_root", "tags", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, dropped: bool = False):
-        self.name, self.parent, self.dropped = name, parent, dropped
-        self.in_article = name in ROOTS or (parent is not None and parent.in_article)
+    def __init__(self, name: str, parent: Node | None, attributes: str = ""):
+        self.name, self.parent, self.dropped = name, parent, name in DROPPED
+        self.root: Node | None = parent and (parent if parent.name in ROOTS else parent.root)
+        self.doubt = _doubt(name, attributes, self.root is not None)
         self.parts: list[str | Node] = []
 
 
-def _is_dropped(name: str, attributes: str, within_article: bool) -> bool:
-    if name in DROPPED or (name == "header" and not within_article):
-        return True
+def _doubt(name: str, attributes: str, within_article: bool) -> str:
+    """Why a part may not belong to the article: "comments", "part" for any other reason, or nothing."""
+    doubt = "part" if name in DOUBTFUL or (name == "header" and not within_article) else ""
     if not attributes or name in ROOTS or name in ("html", "body"):
-        return False
+        return doubt
     for match in _ATTRIBUTE.finditer(attributes):
-        key, value = match[1].lower(), match[2] or match[3] or match[4] or ""
-        if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value.lower() in HIDING_ROLES):
-            return True
-        if key in ("class", "id") and NOT_ARTICLE.search(value):
-            return True
-    return False
+        key, value = (match[1] or "").lower(), match[2] or match[3] or match[4] or ""
+        if key in ("class", "id") and COMMENTS.search(value):
+            return "comments"
+        if key == "hidden" or (key == "aria-hidden" and value.lower() == "true") or (key == "role" and value.lower() in HIDING_ROLES):
+            doubt = "part"
+        elif key in ("class", "id") and NOT_ARTICLE.search(value):
+            doubt = "part"
+    return doubt
 
 
 def _close(at: Node, names: set[str] | frozenset[str], scopes: frozenset[str] = frozenset()) -> Node:
@@ -117,13 +125,14 @@ def parse(page: str) -> Node:
             at = _close(at, {"p"}, SCOPES)
             if name in ENDS:
                 at = _close(at, ENDS[name], SCOPES - ENDS[name])
-        node = Node(name, at, _is_dropped(name, match[3], at.in_article))
+        node = Node(name, at, match[3])
         at.parts.append(node)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, position)
             position = end.end() if end else size
         elif not match[3].endswith("/") or name not in ("path", "use", "circle"):
             at = node
+    _drop_doubtful(root)
     return root
 
 
@@ -135,6 +144,35 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def _drop_doubtful(root: Node) -> None:
+    """Drop the doubtful parts that are no frame around the article.
+
+    A frame holds an article or main element, or most of the text outside
+    links of the article around it. Without an article, the page counts.
+    """
+    nodes = _in_order(root)
+    for node in reversed(nodes):
+        inner = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.chars = 0 if node.name == "a" else own + sum(x.chars for x in inner)
+        node.holds_root = any(x.name in ROOTS or x.holds_root for x in inner)
+    marked, doubted = False, set()
+    for node in nodes:
+        if node.doubt or node.parent in doubted:
+            doubted.add(node)
+        elif node.name in ROOTS:
+            marked = True
+    for node in nodes:
+        if node.doubt:
+            around = node.root or root
+            if node.doubt == "comments":
+                frame = 0 < node.chars == around.chars
+            else:
+                frame = node.holds_root and (node.root is None or node.root.name == "main")
+                frame = frame or (2 * node.chars > around.chars and (node.root is not None or not marked))
+            node.dropped = not frame
+
+
 def main_node(root: Node) -> Node:
     """The subtree that holds the main text."""
     nodes = _in_order(root)

@@ -34,6 +34,23 @@ def test_article_text(name):
     assert main_text(FRAME.format(markup)) == expected
 
 
+@pytest.mark.parametrize("frame", [
+    '<div style="overflow: hidden">{}</div>', '<div title="a hidden gem" data-x=\'class="ad"\'>{}</div>', '<div class="content has-sidebar">{}</div>',
+    '<div class="no-sidebar">{}</div>', '<div class="post comments-open">{}</div>', '<form action="/"><div id="page-header-menu">{}</div></form>',
+])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>"])
+def test_frames_around_the_article_are_kept(frame, article):
+    text = f"<h1>Head</h1><p>{BODY}</p><p>End.</p>"
+    for page in (frame.format(article.format(text)), article.format(frame.format(text))):
+        assert main_text(FRAME.format(page)) == f"Head\n\n{TEXT}\n\nEnd."
+
+
+def test_long_comments_are_no_frame():
+    comments = '<section id="comments">' + f"<article><p>{BODY}</p></article>" * 5 + "</section>"
+    assert main_text(f"<article><p>Short text.</p>{comments}</article>") == "Short text."
+    assert main_text(f"<main><article><p>Short text.</p></article>{comments}</main>") == "Short text."
+
+
 @pytest.mark.parametrize("page,expected", [
     (None, ""), ("", ""), ("   ", ""), ("plain text", "plain text"), ("<p>a<p>b", "a\n\nb"), ("<", "<"), ("<p", ""),
     ("<script>x", ""), ("<a href='x'>only a link</a>", "only a link"), ("</p></div>x", "x"), ("<!-- open", ""),
