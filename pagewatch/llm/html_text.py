@@ -5,10 +5,13 @@ forms, adverts, comments and so on) are left out by their element or by the
 words of their class and id, unless they hold an article element or most of
 the text: then they are a frame around it. For every other node the density is its
 characters outside links per tag; a link's text counts for nothing. The node
-whose children have the largest sum of densities holds the main text. It is
-then widened upwards: to the enclosing article element if there is one, else
-as long as the ancestor is as dense as the whole body, which is the threshold
-of the path. The text of the chosen subtree is returned whole.
+whose children have the largest sum of densities holds the main text. If an
+article element encloses it, that is the article. Otherwise the parts beside it
+on the way up to the body must be comparable: their characters outside links
+must stand in blocks at least half as long as those of the main text. Tags in
+a paragraph or around it do not count there, so a short section of the article
+stays while link lists, teasers and short comments go. Headings and single
+lines next to the main text stay with it.
 """
 
 from __future__ import annotations
@@ -34,6 +37,13 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that group other blocks; menus and teasers are built from them.
+GROUPS = frozenset("div section center table tbody tr td th ul ol dl".split())
+# Elements whose short lines form one block.
+WHOLE = frozenset("table pre figure".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A part beside the main text needs blocks of at least this share of its length.
+COMPARABLE = 0.5
 # Start tags that end an open element of these names within the same parent.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -62,7 +72,7 @@ _ATTRIBUTE = re.compile(r"([^\s\"'=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|
 class Node:
     """An element with its text pieces and child nodes in page order."""
 
-    __slots__ = ("name", "parent", "parts", "dropped", "doubt", "root", "chars", "holds_root", "tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "dropped", "doubt", "root", "chars", "holds_root", "tags", "density", "total", "linked", "squares")
 
     def __init__(self, name: str, parent: Node | None, attributes: str = ""):
         self.name, self.parent, self.dropped = name, parent, name in DROPPED
@@ -173,16 +183,41 @@ def _drop_doubtful(root: Node) -> None:
             node.dropped = not frame
 
 
+def _measure(node: Node) -> None:
+    """Set the sizes of a node whose children have theirs."""
+    inner = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
+    own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+    chars = own + sum(x.chars for x in inner)
+    node.linked = sum(x.linked for x in inner) + (chars if node.name == "a" else 0)
+    node.chars = 0 if node.name == "a" else chars
+    node.tags = 1 + sum(x.tags for x in inner)
+    node.density = node.chars / node.tags
+    node.total = own + sum(x.density for x in inner)
+    line = node.chars if node.name in WHOLE else own + sum(x.chars for x in inner if x.name in INLINE)
+    node.squares = line**2 + (0 if node.name in WHOLE else sum(x.squares for x in inner if x.name not in INLINE))
+
+
+def _block_length(node: Node) -> float:
+    """The length of the block in which an average character outside links stands."""
+    return node.squares / node.chars if node.chars else 0.0
+
+
+def _is_apart(part: Node, beside_main: bool) -> bool:
+    """Whether a part with short blocks is more than a line or list of the main text next to it."""
+    if part.name in HEADINGS or part.name in INLINE:
+        return False
+    if part.name in GROUPS and part.linked > part.chars:
+        return True
+    if not beside_main:
+        return True
+    return part.name in ("div", "section", "center", "td") and any(isinstance(p, Node) and p.name not in INLINE for p in part.parts)
+
+
 def main_node(root: Node) -> Node:
-    """The subtree that holds the main text."""
+    """The subtree that holds the main text; parts in it that do not belong are dropped."""
     nodes = _in_order(root)
     for node in reversed(nodes):
-        inner = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
-        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
-        node.chars = 0 if node.name == "a" else own + sum(x.chars for x in inner)
-        node.tags = 1 + sum(x.tags for x in inner)
-        node.density = node.chars / node.tags
-        node.total = own + sum(x.density for x in inner)
+        _measure(node)
     best = max(nodes, key=lambda n: n.total)
     body = next((n for n in nodes if n.name == "body"), root)
     outer = best
@@ -190,9 +225,15 @@ def main_node(root: Node) -> Node:
         outer = outer.parent
     if outer is not None:
         return outer
-    while best is not body and best.parent is not None and best.parent.density >= body.density:
-        best = best.parent
-    return best
+    least, at, below = COMPARABLE * _block_length(best), best, None
+    while True:
+        beside_main = at is best or at is not body
+        for part in at.parts:
+            if isinstance(part, Node) and not part.dropped and part is not below and _block_length(part) < least:
+                part.dropped = _is_apart(part, beside_main)
+        if at is body or at.parent is None:
+            return at
+        at, below = at.parent, at
 
 
 def _blocks(node: Node) -> Iterator[str]:

@@ -45,6 +45,22 @@ def test_frames_around_the_article_are_kept(frame, article):
         assert main_text(FRAME.format(page)) == f"Head\n\n{TEXT}\n\nEnd."
 
 
+UNNAMED = (
+    "<div><h3>More</h3><p>A short teaser of another page.</p></div>", '<ul><li><a href="/a">Menu</a><li><a href="/b">More</a></ul>',
+    "<div><div><b>Ann</b><p>I liked reading this a lot!</p></div><div><b>Bo</b><p>Me too.</p></div></div>",
+)
+
+
+@pytest.mark.parametrize("page", [
+    "<body>{0}{1}{2}{3}</body>", "<body><div>{0}<div>{1}</div>{2}{3}</div></body>", "<body><div>{0}{2}</div><div><div>{1}</div>{3}</div></body>",
+    "<body><table><tr><td>{0}</td><td>{1}</td><td>{2}{3}</td></tr></table></body>", "{0}<div>{1}</div>{2}{3}",
+])
+def test_boilerplate_without_class_or_id_is_left_out(page):
+    article = f"<h1>Head</h1><p>{BODY}</p><p>Short.</p><div><h2>Part</h2><p>{BODY}</p></div><ul><li>One<li>Two</ul><p>End.</p>"
+    first, *others = UNNAMED
+    assert main_text(page.format(first, article, *others)) == f"Head\n\n{TEXT}\n\nShort.\n\nPart\n\n{TEXT}\n\nOne\n\nTwo\n\nEnd."
+
+
 def test_long_comments_are_no_frame():
     comments = '<section id="comments">' + f"<article><p>{BODY}</p></article>" * 5 + "</section>"
     assert main_text(f"<article><p>Short text.</p>{comments}</article>") == "Short text."
