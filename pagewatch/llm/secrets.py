@@ -40,6 +40,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"\S+")
 _QUOTES = "\"'`<>()[]{},;"
+_MARKS = _QUOTES + "."
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Yes-or-no features of a token's shape, in the order of their bits.
 _NAMES = re.compile(r"pass|pwd|secret|token|api_?key|credential|auth", re.IGNORECASE)
@@ -213,13 +215,26 @@ def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS)
     return train(examples or [(np.zeros(3, int), np.zeros(1, int), np.array([1.0, 0, 0]))])
 
 
+def _uncovered(text: str, start: int, end: int, fixed: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The pieces of a span between sorted fixed ones, without white space and lone quotes at their ends."""
+    for low, high in [*(f for f in fixed if f[0] < end and f[1] > start), (end, end)]:
+        piece = text[start:low]
+        head, rest = piece[: len(piece) - len(piece.lstrip(_MARKS + _SPACES))], piece.rstrip(_MARKS + _SPACES)
+        if rest:
+            tail = piece[len(rest) :]
+            yield start + len(head.rstrip(_MARKS)), low - len(tail.lstrip(_MARKS))
+        start = max(start, high)
+
+
 def spans(text: str, field: Field) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets, by start and kind: fixed ones and those the field adds.
 
     An added span is `tagged`; it joins a begin with the insides that follow,
-    without quotes around it, and overlaps no fixed one.
+    without quotes around it. Where fixed spans cover a part of it, the pieces
+    between them are the added spans.
     """
     found = fixed_spans(text)
+    fixed = sorted((start, end) for _, start, end in found)
     labels = field.tag(np.fromiter(map(shape, text.split()), np.int64))
     if labels:
         tokens, runs = [m.span() for m in _TOKEN.finditer(text)], []
@@ -231,9 +246,8 @@ def spans(text: str, field: Field) -> list[tuple[str, int, int]]:
         for first, last in runs:
             piece = text[tokens[first][0] : tokens[last][1]]
             start = tokens[first][0] + len(piece) - len(piece.lstrip(_QUOTES))
-            end = start + len(piece.strip(_QUOTES + "."))
-            if start < end and not any(start < e and s < end for _, s, e in found):
-                found.append(("tagged", start, end))
+            end = start + len(piece.strip(_MARKS))
+            found += [("tagged", *piece) for piece in _uncovered(text, start, end, fixed)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -252,10 +266,10 @@ def spans_column(text: Column, field: Field) -> Column:
 
 
 def redacted(text: str, found: list[tuple[str, int, int]], mask: str = MASK) -> str:
-    """A text with `mask` in place of each secret; overlapping ones share a mask."""
+    """A text with `mask` in place of each secret; overlapping and touching ones share a mask."""
     parts, at = [], 0
     for _, start, end in found:
-        if start >= at:
+        if start > at or not parts:
             parts += [text[at:start], mask]
         at = max(at, end)
     return "".join(parts) + text[at:]
