@@ -17,3 +17,16 @@ def drawn(rows: DataFrame, by: Column, size: int) -> DataFrame:
     share = min(1.0, size / max(1, rows.count()))
     draw = F.xxhash64(by)
     return rows.withColumn("_draw", draw).filter(F.pmod("_draw", F.lit(_PARTS)) < int(share * _PARTS)).dropDuplicates(["_draw"])
+
+
+def drawn_by_group(rows: DataFrame, group: str, by: Column, size: int | Column) -> DataFrame:
+    """About `size` rows at most for each value of the column `group`, each with another value of `by`.
+
+    The share of a group follows from its number of distinct values, so neither
+    a rare group nor one with many copies is missed. `size` may depend on the group.
+    """
+    hashed = rows.withColumn("_draw", F.xxhash64(by))
+    counts = hashed.groupBy(group).agg(F.approx_count_distinct("_draw", 0.02).alias("_distinct"))
+    shares = counts.select(group, (F.least(F.lit(1.0), F.lit(size) / F.col("_distinct")) * _PARTS).alias("_share"))
+    found = hashed.join(F.broadcast(shares), group).filter(F.pmod("_draw", F.lit(_PARTS)) < F.col("_share"))
+    return found.drop("_share").dropDuplicates([group, "_draw"])

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagewatch.llm.sampling import drawn
+from pagewatch.llm.sampling import drawn_by_group
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 KINDS = ("assign", "access", "hex", "tagged")
@@ -38,6 +38,10 @@ _REMEMBERED = 150_000
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+# Finds the texts with a fixed span; valid for Spark's regular expressions too.
+_ANY_FIXED = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
+)
 _TOKEN = re.compile(r"\S+")
 _QUOTES = "\"'`<>()[]{},;"
 _MARKS = _QUOTES + "."
@@ -206,12 +210,16 @@ def _examples(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
 def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> Field:
     """Train on about `sample_rows` texts at most, each of up to `SAMPLE_CHARS` characters, drawn by a hash of the text.
 
-    Half are drawn from texts with a digit beside a letter, where secrets are found.
+    Half are drawn from texts that match a fixed pattern, however rare these
+    are; a quarter from others with a digit beside a letter, which look most
+    like them, and a quarter from the rest.
     """
-    texts = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).filter("text IS NOT NULL")
-    mixed = texts.filter(F.col("text").rlike("[A-Za-z][0-9]"))
-    samples = [drawn(t, F.col("text"), sample_rows // 2).collect() for t in (texts, mixed)]
-    examples = list(_examples(r.text for rows in samples for r in sorted(rows, key=lambda r: r["_draw"])))
+    text = F.col("text")
+    kind = F.when(text.rlike(_ANY_FIXED), "secret").when(text.rlike("[A-Za-z][0-9]"), "mixed").otherwise("plain")
+    texts = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).filter("text IS NOT NULL").withColumn("kind", kind)
+    size = F.when(F.col("kind") == "secret", sample_rows // 2).otherwise(sample_rows // 4)
+    rows = sorted(drawn_by_group(texts, "kind", text, size).collect(), key=lambda r: r["_draw"])
+    examples = list(_examples(r.text for r in rows))
     return train(examples or [(np.zeros(3, int), np.zeros(1, int), np.array([1.0, 0, 0]))])
 
 
