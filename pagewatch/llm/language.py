@@ -22,13 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagewatch.llm.sampling import drawn
+from pagewatch.llm.sampling import drawn_by_group
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 SYMBOLS = 64
-SAMPLE_ROWS = 3_000
+LANGUAGE_ROWS = 750
 SAMPLE_CHARS = 2_000
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -151,15 +151,15 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return [*found, np.maximum(hidden, 0).T @ error, error.sum(axis=0)]
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Network:
-    """Train on about `sample_rows` labelled texts at most, drawn by a hash of the text.
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", language_rows: int = LANGUAGE_ROWS) -> Network:
+    """Train on about `language_rows` distinct texts of each language at most, drawn by a hash of the text.
 
     Each gives its first `SAMPLE_CHARS` characters. Null texts and labels are
     not used.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter("text IS NOT NULL AND label IS NOT NULL")
-    sample = drawn(usable, F.col("text"), sample_rows).select("_draw", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
-    rows = sorted(sample.collect(), key=lambda r: r["_draw"])
+    sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
+    rows = sorted(sample.collect(), key=lambda r: (r["_draw"], r.label))
     if not any(_LETTER.search(r.text) for r in rows):
         raise ValueError("no labelled text with a letter to learn from")
     return train([r.text for r in rows], [r.label for r in rows])

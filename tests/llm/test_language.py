@@ -52,6 +52,18 @@ def test_odd_rows(spark, net):
     assert df.limit(0).select(language.language_column(df.text, net)).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rng = np.random.default_rng(5)
+    parts = {"aa": ["tha", "ing", "wh"], "bb": ["éau", "que", "oi"], "cc": ["zsk", "ług", "ywo"]}
+
+    def prose(label):
+        return " ".join("".join(rng.choice(parts[label], 3)) for _ in range(60))
+
+    rows = [(prose(k), k) for k in ["aa", "bb"] * 1500 + ["cc"] * 30] + [(prose("cc"), "cc")] * 2000
+    net = language.fit(spark.createDataFrame(rows, "text string, lang string"), language_rows=60)
+    assert [found[0] for found in language.identify([prose(k) for k in parts], net, net.tables())] == list(parts)
+
+
 def test_held_out_accuracy(spark, sf001):
     got = language_of_documents(spark, sf001)
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
