@@ -29,7 +29,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 SYMBOLS = 64
 LANGUAGE_ROWS = 750
-SAMPLE_CHARS = 2_000
+TEXT_WINDOWS = 4
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 512
@@ -100,7 +100,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 3) -
     inputs, targets = [], []
     for text, label in zip(texts, labels):
         if _LETTER.search(text):
-            rows = _windows(text)[:4]
+            rows = _windows(text)
             inputs.append(rows)
             targets += [languages.index(label)] * len(rows)
     x, y = np.concatenate(inputs), np.array(targets)
@@ -151,18 +151,28 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return [*found, np.maximum(hidden, 0).T @ error, error.sum(axis=0)]
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", language_rows: int = LANGUAGE_ROWS) -> Network:
+def _passages(text: Column, count: int) -> Column:
+    """Up to `count` passages of a window's length, spread evenly from a text's start to its end."""
+    size = F.char_length(text)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.floor(i * F.greatest(F.lit(WINDOW), (size - WINDOW) / max(1, count - 1))))
+    return F.transform(F.filter(starts, lambda at: (at == 0) | (at < size)), lambda at: F.substring(text, at.cast("int") + 1, F.lit(WINDOW)))
+
+
+def fit(
+    labelled: DataFrame, text_col: str = "text", label_col: str = "lang", language_rows: int = LANGUAGE_ROWS, text_windows: int = TEXT_WINDOWS
+) -> Network:
     """Train on about `language_rows` distinct texts of each language at most, drawn by a hash of the text.
 
-    Each gives its first `SAMPLE_CHARS` characters. Null texts and labels are
-    not used.
+    Each gives up to `text_windows` windows from all of its length. Null texts
+    and labels are not used.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter("text IS NOT NULL AND label IS NOT NULL")
-    sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
+    sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", "label", _passages(F.col("text"), text_windows).alias("passages"))
     rows = sorted(sample.collect(), key=lambda r: (r["_draw"], r.label))
-    if not any(_LETTER.search(r.text) for r in rows):
+    passages = [(p.encode("utf-8", "replace")[:WINDOW].decode("utf-8", "ignore"), r.label) for r in rows for p in r.passages]
+    if not any(_LETTER.search(text) for text, _ in passages):
         raise ValueError("no labelled text with a letter to learn from")
-    return train([r.text for r in rows], [r.label for r in rows])
+    return train([text for text, _ in passages], [label for _, label in passages])
 
 
 def identify(texts: Iterable[str | None], net: Network, tables: list[list[np.ndarray]]) -> list[tuple[str, float]]:

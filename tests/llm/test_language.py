@@ -64,6 +64,16 @@ def test_rare_languages_are_learned(spark):
     assert [found[0] for found in language.identify([prose(k) for k in parts], net, net.tables())] == list(parts)
 
 
+def test_whole_texts_are_learned_from(spark):
+    same = "12 tables, 34 figures. " * 200
+    rows = [(f"{i} {same}" + words * 200, k) for i in range(60) for k, words in (("aa", "thaing wh "), ("bb", "éauque oi "))]
+    net = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert [found[0] for found in language.identify(["thaing wh " * 50, "éauque oi " * 50], net, net.tables())] == ["aa", "bb"]
+    texts = spark.createDataFrame([("",), ("é" * 300,), ("a" * 5000 + "b" * 256,)], "text string")
+    got = [r.p for r in texts.select(language._passages(F.col("text"), 4).alias("p")).collect()]
+    assert got[0] == [""] and got[1] == ["é" * 256, "é" * 44] and len(got[2]) == 4 and got[2][-1] == "b" * 256
+
+
 def test_held_out_accuracy(spark, sf001):
     got = language_of_documents(spark, sf001)
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
