@@ -94,8 +94,11 @@ class Network:
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 3) -> Network:
-    """Fit a network by stochastic gradient descent with momentum-scaled steps (Adam)."""
-    languages = sorted(set(labels))
+    """Fit a network by stochastic gradient descent with momentum-scaled steps (Adam).
+
+    Without a text that has a letter, the network knows no language.
+    """
+    languages = sorted({label for text, label in zip(texts, labels) if _LETTER.search(text)})
     rng = np.random.default_rng(seed)
     inputs, targets = [], []
     for text, label in zip(texts, labels):
@@ -103,7 +106,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 3) -
             rows = _windows(text)
             inputs.append(rows)
             targets += [languages.index(label)] * len(rows)
-    x, y = np.concatenate(inputs), np.array(targets)
+    x, y = np.concatenate(inputs or [np.empty((0, WINDOW), np.uint8)]), np.array(targets, int)
     symbols = _symbols(x)
     x = symbols[x]
     net = Network(
@@ -116,7 +119,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 3) -
     weights = [*net.filters, net.dense, net.bias]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     step = 0
-    for _ in range(epochs):
+    for _ in range(epochs if languages else 0):
         order = rng.permutation(len(x))
         for rows in np.array_split(order, max(1, len(order) // 64)):
             step += 1
@@ -170,8 +173,6 @@ def fit(
     sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", "label", _passages(F.col("text"), text_windows).alias("passages"))
     rows = sorted(sample.collect(), key=lambda r: (r["_draw"], r.label))
     passages = [(p.encode("utf-8", "replace")[:WINDOW].decode("utf-8", "ignore"), r.label) for r in rows for p in r.passages]
-    if not any(_LETTER.search(text) for text, _ in passages):
-        raise ValueError("no labelled text with a letter to learn from")
     return train([text for text, _ in passages], [label for _, label in passages])
 
 
@@ -179,7 +180,7 @@ def identify(texts: Iterable[str | None], net: Network, tables: list[list[np.nda
     """(language, score) of each text, from the mean over all its windows."""
     windows = [_windows(t) if t is not None and _LETTER.search(t) else None for t in texts]
     known = [w for w in windows if w is not None]
-    if not known:
+    if not known or not net.languages:
         return [(UNDETERMINED, 0.0)] * len(windows)
     counts = np.array([len(w) for w in known])
     sums = np.add.reduceat(net.predict(np.concatenate(known), tables), np.cumsum(counts) - counts, dtype=np.float64)
@@ -192,8 +193,8 @@ def identify(texts: Iterable[str | None], net: Network, tables: list[list[np.nda
 def language_column(text: Column, net: Network) -> Column:
     """A struct (lang_pred, score) for a text column.
 
-    A text that is null or has no letter is `und` with score 0. All of a
-    text counts, however long.
+    A text that is null or has no letter is `und` with score 0, and so is every
+    text if the network knows no language. All of a text counts, however long.
     """
 
     @F.pandas_udf("lang_pred string, score double")

@@ -74,6 +74,13 @@ def test_whole_texts_are_learned_from(spark):
     assert got[0] == [""] and got[1] == ["é" * 256, "é" * 44] and len(got[2]) == 4 and got[2][-1] == "b" * 256
 
 
+def test_nothing_to_learn_from(spark):
+    df = spark.createDataFrame([("thaing wh", None), ("12 34", "aa"), (None, "bb")], "text string, lang string")
+    for labelled in (df, df.limit(0)):
+        found = df.select(language.language_column(df.text, language.fit(labelled)).alias("p")).collect()
+        assert [tuple(r.p) for r in found] == [("und", 0.0)] * 3
+
+
 def test_held_out_accuracy(spark, sf001):
     got = language_of_documents(spark, sf001)
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))

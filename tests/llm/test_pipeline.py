@@ -47,7 +47,7 @@ def test_stages_take_effect(spark, root):
 
 def test_stages_keep_the_columns_and_take_empty_tables(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for name, stage in corpus_pipeline.STAGES[1:]:
+    for name, stage in corpus_pipeline.STAGES:
         found = stage(spark, docs.limit(0), root)
         assert found.count() == 0, name
         assert name == "pieces" or found.columns == docs.columns
