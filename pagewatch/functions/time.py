@@ -59,16 +59,6 @@ def plus_hours(ts: Column, hours: int | Column) -> Column:
     return ts + F.make_dt_interval(hours=amount)
 
 
-def hour_range(first: str | dt.datetime, last: str | dt.datetime) -> list[dt.datetime]:
-    """Every hour from `first` to `last` inclusive (both floored)."""
-    start, stop = floor_hour(first), floor_hour(last)
-    hours = []
-    while start <= stop:
-        hours.append(start)
-        start += HOUR
-    return hours
-
-
 def event_time_text_may_fall_in(text: Column, start: str | dt.datetime, end: str | dt.datetime) -> Column:
     """A predicate on raw event-time text that keeps every row whose instant can lie in [start, end).
 

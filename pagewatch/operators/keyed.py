@@ -37,11 +37,6 @@ def non_null(*columns: str) -> Column:
     return condition
 
 
-def known_users(df: DataFrame) -> DataFrame:
-    """Events of registered creators: anonymous creators carry no user id."""
-    return df.filter(F.col("user_id").isNotNull())
-
-
 def in_window(df: DataFrame, column: str, start: Column, end: Column) -> DataFrame:
     """Rows whose `column` lies in the half-open range [start, end)."""
     return df.filter((F.col(column) >= start) & (F.col(column) < end))

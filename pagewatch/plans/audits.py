@@ -15,8 +15,8 @@ from pagewatch.functions.time import hour_of, plus_hours
 from pagewatch.operators.keyed import latest_by_key, non_null
 from pagewatch.functions.text import normalize_title
 from pagewatch.plans import views
-from pagewatch.schemas import EVENT_FIELDS
-from pagewatch.sources.topic import parse_payload, payload_text
+from pagewatch.schemas import EVENT_FIELDS, FLAT_PAYLOAD
+from pagewatch.sources.topic import with_event
 
 
 def redelivery_audit(archive: DataFrame) -> DataFrame:
@@ -126,10 +126,10 @@ def int32_overflow_audit(archive: DataFrame) -> DataFrame:
 
 def unknown_fields_audit(records: DataFrame) -> DataFrame:
     """Top-level payload fields outside the event schema, with where they first appear."""
-    keys = F.when(parse_payload(F.col("value")).isNotNull(), F.json_object_keys(payload_text(F.col("value"))))
+    keys = F.when(F.col("event").isNotNull(), F.json_object_keys("text"))
     known = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     unknown = F.array_except(F.array_distinct(keys), known)
-    fields = records.select("partition", "offset", F.explode(unknown).alias("field"))
+    fields = with_event(records, FLAT_PAYLOAD).select("partition", "offset", F.explode(unknown).alias("field"))
     return fields.groupBy("field").agg(
         F.count("*").alias("records"), F.min(F.struct("partition", "offset")).alias("_first")
     ).select("field", "records", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))
@@ -214,26 +214,24 @@ VIEW_REQUIREMENTS = {
 }
 
 
-def rejected_events(parsed: DataFrame) -> DataFrame:
-    """Records left out of a view they belong to because a key column is null.
-
-    `parsed` is `parse_events(records, keep_value=True)`. `missing_views`
-    lists those views ascending.
-    """
+def missing_views(events: DataFrame) -> DataFrame:
+    """Events left out of a view they belong to because a key column is null, with `missing_views` ascending."""
     misses = []
     for name in sorted(VIEW_REQUIREMENTS):
         keys, needs_user = VIEW_REQUIREMENTS[name]
-        lacking = F.lit(False)
-        for k in keys:
-            lacking = lacking | F.col(k).isNull()
+        lacking = ~non_null(*keys)
         if needs_user:
             lacking = F.col("user_id").isNotNull() & lacking
         misses.append(F.when(lacking, F.lit(name)))
-    missing = F.filter(F.array(*misses), lambda v: v.isNotNull())
-    flagged = parsed.select("partition", "offset", "seq", missing.alias("missing_views"), "value")
+    flagged = events.withColumn("missing_views", F.filter(F.array(*misses), lambda v: v.isNotNull()))
     return flagged.filter(F.size("missing_views") > 0)
 
 
+def rejected_events(parsed: DataFrame) -> DataFrame:
+    """Topic records that a view they belong to cannot take; `parsed` is `parse_events(records, keep_value=True)`."""
+    return missing_views(parsed).select("partition", "offset", "seq", "missing_views", "value")
+
+
 def ingest_lag_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per domain: records and the approximate 50th, 90th and 99th percentile of ingest lag (seconds)."""
     lagged = parsed.filter(non_null("domain", "rev_timestamp")).select(

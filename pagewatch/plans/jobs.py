@@ -10,19 +10,11 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import HOUR, floor_hour, plus_hours, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.plans import reports, views
+from pagewatch.plans.audits import missing_views
 from pagewatch.schemas import STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
 from pagewatch.sources import store
 from pagewatch.sources.topic import archive_key
 
-# Key columns each view needs; the two user views take only rows with a user id.
-VIEW_KEY_COLUMNS = {
-    "domain_table": (("domain", "page_id"), False),
-    "page_table": (("page_id",), False),
-    "page_time_table": (("rev_timestamp", "page_id"), False),
-    "user_table": (("page_id",), True),
-    "user_time_table": (("rev_timestamp", "user_text"), True),
-}
-
 # Hours that each report's window covers.
 REPORT_HOURS = {"domain_stats": 1, "domain_bot_stats": 6, "user_stats": 6}
 
@@ -36,21 +28,6 @@ def view_rows(name: str, events: DataFrame, order: str = "ord") -> DataFrame:
     return builder(events, order)
 
 
-def missing_views(events: DataFrame) -> DataFrame:
-    """Events left out of a view they belong to, with `missing_views` ascending."""
-    misses = []
-    for name in sorted(VIEW_KEY_COLUMNS):
-        keys, needs_user = VIEW_KEY_COLUMNS[name]
-        lacking = F.lit(False)
-        for k in keys:
-            lacking = lacking | F.col(k).isNull()
-        if needs_user:
-            lacking = F.col("user_id").isNotNull() & lacking
-        misses.append(F.when(lacking, F.lit(name)))
-    flagged = events.withColumn("missing_views", F.filter(F.array(*misses), lambda v: v.isNotNull()))
-    return flagged.filter(F.size("missing_views") > 0)
-
-
 def write_views(events: DataFrame, root: str, batch_id: int, order: str = "ord", skip: tuple[str, ...] = ()) -> None:
     """Write part `batch_id` of the five views (less `skip`) from `events`, which carry `order`."""
     for name in VIEW_NAMES:

@@ -40,6 +40,12 @@ EVENT = _struct(
     ("rev_slots", REV_SLOTS),
 )
 
+# The part of the event that flat events carry.
+FLAT_PAYLOAD = _struct(
+    ("meta", _struct(("id", S), ("domain", S))), ("page_id", L), ("page_title", S), ("rev_timestamp", S),
+    ("performer", _struct(("user_text", S), ("user_is_bot", B), ("user_id", L))),
+)
+
 # Top-level field names of the event, in schema order.
 EVENT_FIELDS = tuple(f.name for f in EVENT.fields)
 
@@ -48,7 +54,6 @@ FLAT_EVENT = _struct(
     ("seq", L), ("domain", S), ("user_id", L), ("user_text", S), ("user_is_bot", B),
     ("page_id", L), ("page_title", S), ("rev_timestamp", T.TimestampType()),
 )
-FLAT_COLUMNS = tuple(f.name for f in FLAT_EVENT.fields)
 
 # Columns of the five keyed views and their keys.
 VIEW_COLUMNS = {

@@ -19,6 +19,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A JSON object that repeats a key is read like any other; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

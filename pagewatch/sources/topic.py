@@ -10,15 +10,13 @@ of the wrong type (a number in quotes included) nulls that column only.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import types as T
 
 from pagewatch.functions.time import parse_event_time
 from pagewatch.operators.ordering import dense_rank_by
-from pagewatch.schemas import EVENT
+from pagewatch.schemas import FLAT_PAYLOAD
 from pagewatch.session import prepare
 from pagewatch.sources.tables import read_table
 
@@ -50,44 +48,52 @@ def read_topic(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
     return reader.load(path) if path is not None else reader.load()
 
 
-#: Text fields of the event schema that flat events carry.
-TEXT_FIELDS = ("page_title", "rev_timestamp", "meta.domain", "performer.user_text")
-
-
 def payload_text(value: Column) -> Column:
     """The payload decoded as UTF-8, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(value: Column) -> Column:
-    """The event struct of a binary payload against the fixed schema.
+def _any_text(dtype: T.DataType) -> T.DataType:
+    """`dtype` with variants in place of text, which the JSON reader fills without conversion."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _any_text(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_any_text(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, T.StringType) else dtype
+
+
+def _only_text(value: Column, dtype: T.DataType) -> Column:
+    """A value read as `_any_text(dtype)` in its own type: variants that hold no text become null."""
+    if isinstance(dtype, T.StructType):
+        fields = [_only_text(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda item: _only_text(item, dtype.elementType))
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
 
-    Null unless the payload is exactly one JSON object. Parsing it as the only
-    element of a list rejects text after the object. A text field that holds
-    another JSON type is null: the reader would give its JSON text.
+
+def with_event(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Records with their payload's `text` and `event`, its struct against `schema`.
+
+    `event` is null unless the payload is exactly one JSON object. The strict
+    parser ignores what follows a complete document, so the payload is read as
+    the only element of a list and as the only field of an object: text after
+    it breaks at least one of them.
+
+    The payload is parsed once, whatever reads the result: filters on parsed
+    fields do not pass the `inline`, so the parser is never copied into them.
     """
-    text = payload_text(value)
-    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(EVENT), {"allowSingleQuotes": "false"})
-    event = F.when(F.size(events) == 1, events[0])
-    document, strict = F.try_parse_json(text), event
-    for path in TEXT_FIELDS:
-        field = reduce(lambda struct, name: struct[name], path.split("."), event)
-        kind = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant"))
-        strict = strict.withField(path, F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", field))
-    return strict
-
-
-def event_columns(event: Column) -> list[Column]:
-    """The flat-event columns read from a parsed event struct."""
-    return [
-        event["meta"]["domain"].alias("domain"),
-        event["performer"]["user_id"].alias("user_id"),
-        event["performer"]["user_text"].alias("user_text"),
-        event["performer"]["user_is_bot"].alias("user_is_bot"),
-        event["page_id"].alias("page_id"),
-        event["page_title"].alias("page_title"),
-        parse_event_time(event["rev_timestamp"]).alias("rev_timestamp"),
-    ]
+    text = records.withColumn("text", payload_text(F.col("value")))
+    is_document = (
+        F.try_parse_json(F.concat(F.lit("["), "text", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "text", F.lit("}"))).isNotNull()
+    )
+    is_object = is_document & F.col("text").rlike(r"^[ \t\r\n]*\{")
+    event = F.when(is_object, F.from_json("text", _any_text(schema)))
+    parsed = text.select("*", F.inline_outer(F.array(F.struct(event.alias("event")))))
+    return parsed.withColumn("event", _only_text(F.col("event"), schema))
 
 
 def parse_records(records: DataFrame, extra: tuple[str, ...] = (), event_id: bool = False) -> DataFrame:
@@ -95,13 +101,18 @@ def parse_records(records: DataFrame, extra: tuple[str, ...] = (), event_id: boo
 
     Keeps `partition`, `offset` and `timestamp`, plus any `extra` record columns.
     """
-    event = parse_payload(F.col("value")).alias("_event")
-    base = records.select("partition", "offset", "timestamp", *extra, event)
-    ev = F.col("_event")
-    cols = [F.col(c) for c in ("partition", "offset", "timestamp", *extra)] + event_columns(ev)
-    if event_id:
-        cols.append(ev["meta"]["id"].alias("event_id"))
-    return base.select(*cols)
+    kept = ["partition", "offset", "timestamp", *extra]
+    return with_event(records.select(*{*kept, "value"}), FLAT_PAYLOAD).select(
+        *kept,
+        F.col("event.meta.domain").alias("domain"),
+        F.col("event.performer.user_id").alias("user_id"),
+        F.col("event.performer.user_text").alias("user_text"),
+        F.col("event.performer.user_is_bot").alias("user_is_bot"),
+        F.col("event.page_id").alias("page_id"),
+        F.col("event.page_title").alias("page_title"),
+        parse_event_time(F.col("event.rev_timestamp")).alias("rev_timestamp"),
+        *([F.col("event.meta.id").alias("event_id")] if event_id else []),
+    )
 
 
 def parse_events(records: DataFrame, keep_value: bool = False) -> DataFrame:

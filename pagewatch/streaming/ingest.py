@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagewatch.plans.jobs import missing_views, read_views, write_views
+from pagewatch.plans.audits import missing_views
+from pagewatch.plans.jobs import read_views, write_views
 from pagewatch.sources import store
 from pagewatch.sources.topic import archive_key, arrival_key, parse_records
 

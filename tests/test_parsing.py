@@ -247,12 +247,15 @@ def test_payloads_are_parsed_strictly(spark):
     texts = [
         '{"page_id": 1, "page_title": "A"}', '{"page_id": 1, "page_title": 123}', '{"page_id": 1, "page_title": {"a": 1}}',
         '{"page_id": 1, "meta": {"domain": 7}}', '{"page_id": 1} xyz', "{'page_id': 1}", '{"page_id": 1}, {"page_id": 2}', '[1]', "null", "",
-        '{"page_id": 1, "page_title": "123", "meta": {"domain": "d"}}',
+        '{"page_id": 1, "page_title": "123", "meta": {"domain": "d"}}', '{"page_id": 1}] xyz', '{"page_id": 1}} xyz',
+        '{"page_id": NaN, "page_title": "A"}', '{"page_id": 1, "page_title": 1, "page_title": 2}',
+        '{"page_id": 1, "page_title": 1, "page_title": "B"}', ' \n{"page_id": 1}\t', '{"page_id": 1}, "w": {"page_id": 2}',
     ]
     records = spark.createDataFrame([(i, 0, None, t.encode()) for i, t in enumerate(texts)], "offset long, partition int, timestamp timestamp, value binary")
     got = {r.offset: (r.page_id, r.page_title, r.domain) for r in parse_records(records).collect()}
     nothing = (None, None, None)
     assert got == {
         0: (1, "A", None), 1: (1, None, None), 2: (1, None, None), 3: (1, None, None), 4: nothing, 5: nothing, 6: nothing, 7: nothing,
-        8: nothing, 9: nothing, 10: (1, "123", "d"),
+        8: nothing, 9: nothing, 10: (1, "123", "d"), 11: nothing, 12: nothing, 13: nothing, 14: (1, None, None), 15: (1, "B", None),
+        16: (1, None, None), 17: nothing,
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagewatch import entrypoints
 from pagewatch.functions.time import ts_lit
 from pagewatch.plans import jobs, reports, views
-from pagewatch.sources import store
+from pagewatch.sources import store, topic
 from tests.conftest import data_dir
 
 
@@ -98,3 +98,8 @@ def test_hourly_reports_from_store_read_only_their_dates(spark, root, tmp_path):
     got = jobs.hourly_reports_from_store(spark, f"{tmp_path}/views", entrypoints.AS_OF, f"{tmp_path}/r1")
     want = jobs.hourly_reports(spark, views.page_time_table(events), views.user_time_table(events), entrypoints.AS_OF, f"{tmp_path}/r2")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_payloads_are_parsed_once(spark, root):
+    parsed = topic.parse_records(topic.read_records(spark, root)).filter("domain IS NOT NULL AND page_id > 5 AND page_title != ''")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
