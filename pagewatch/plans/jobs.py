@@ -13,6 +13,7 @@ from pagewatch.plans import reports, views
 from pagewatch.plans.audits import missing_views
 from pagewatch.schemas import STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
 from pagewatch.sources import store
+from pagewatch.sources.parts import bucket_count
 from pagewatch.sources.topic import archive_key
 
 # Hours that each report's window covers.
@@ -28,15 +29,16 @@ def view_rows(name: str, events: DataFrame, order: str = "ord") -> DataFrame:
     return builder(events, order)
 
 
-def write_views(events: DataFrame, root: str, batch_id: int, order: str = "ord", skip: tuple[str, ...] = ()) -> None:
-    """Write part `batch_id` of the five views (less `skip`) from `events`, which carry `order`."""
+def write_views(events: DataFrame, root: str, write: str, order: str = "ord", skip: tuple[str, ...] = ()) -> None:
+    """Write the part of `write` in the five views (less `skip`) from `events`, which carry `order`."""
+    buckets = bucket_count(events.count())
     for name in VIEW_NAMES:
         if name in skip:
             continue
         rows = view_rows(name, events, order)
         if order != "ord":
             rows = rows.withColumnRenamed(order, "ord")
-        store.write_view_part(rows, root, name, batch_id)
+        store.write_view_part(rows, root, name, write, buckets)
 
 
 def read_views(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,7 @@ def read_views(spark: SparkSession, root: str) -> DataFrame:
 
 def store_view(spark: SparkSession, events: DataFrame, root: str, name: str) -> DataFrame:
     """Write view `name` of archive flat events under `root`, replacing it, and return it as stored."""
-    store.replace_view(view_rows(name, events.withColumn("ord", archive_key())), root, name)
+    store.replace_view(view_rows(name, events.withColumn("ord", archive_key())), root, name, bucket_count(events.count()))
     return store.read_view(spark, root, name).select(*VIEW_COLUMNS[name])
 
 
@@ -63,8 +65,9 @@ def rebuild_views(spark: SparkSession, events: DataFrame, root: str) -> DataFram
     """
     keyed = events.withColumn("ord", archive_key()).persist()
     try:
+        buckets = bucket_count(keyed.count())
         for name in VIEW_NAMES:
-            store.replace_view(view_rows(name, keyed), root, name)
+            store.replace_view(view_rows(name, keyed), root, name, buckets)
         missing_views(keyed.drop("ord")).write.mode("overwrite").parquet(f"{root}/rejected_archive_rows")
     finally:
         keyed.unpersist()

@@ -1,23 +1,23 @@
 """Stored keyed views and reports on Parquet, with upsert semantics.
 
-A keyed view table is a folder of parts, `batch=<n>/`, one per write. Each
-part holds the view's rows plus `ord`, the arrival key of the event that
-produced the row. The two views keyed on event time are also partitioned by
-`event_date`, so a read for a span of time lists only its dates. Reading applies the latest-row rule across all parts, so
-a later part replaces earlier rows with the same key: an upsert. A part is
-written with overwrite, so a retried or replayed write replaces its own
-output and never duplicates it. `compact_view` rewrites the latest rows as a
-single part and retires the parts it read: readers skip them from then on.
-
-A report table holds one row per `start_hour` (partition folders), written
-with dynamic partition overwrite, so recomputing an hour replaces that
-hour's row and leaves every other hour as it was. An hour recomputed as
-empty holds a blank row, which readers skip.
+Both are tables of parts (`pagewatch.sources.parts`), one part per write.
+
+A view's rows carry `ord`, the arrival key of the event that produced them.
+Reading applies the latest-row rule across all parts, so a later part replaces
+earlier rows with the same key: an upsert. Views are split by the column their
+lookups name; the two keyed on event time are split by date, so a read for a
+span of time lists only its dates. `compact_view` rewrites the latest rows as
+a single part and retires the parts it read.
+
+A report's rows are one list of records per `start_hour`, split by date. The
+latest write of an hour counts, so a repeated run replaces that hour and leaves
+every other as it was. An hour computed as empty is stored as a blank row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,17 @@ from pyspark.sql import types as T
 from pagewatch.functions.time import to_utc, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.schemas import REPORT_TABLES, STACKED_VIEWS, VIEW_COLUMNS, VIEW_KEYS
+from pagewatch.sources import parts
 
 ORD = T.StructType([
     T.StructField("source", T.IntegerType()), T.StructField("t", T.TimestampType()),
     T.StructField("p", T.LongType()), T.StructField("o", T.LongType()),
 ])
-ARCHIVE_BATCH = -1
-# Views keyed on event time, stored by event date as well.
+# The write that seeds a store from the archive.
+ARCHIVE = "archive"
+# Views keyed on event time, split by date; the others by the column that lookups name.
 TIME_KEYED = ("user_time_table", "page_time_table")
+BUCKET_KEYS = {"domain_table": ("domain",), "user_table": ("user_id",), "page_table": ("page_id",)}
 
 
 def _view_schema(name: str) -> T.StructType:
@@ -41,107 +44,63 @@ def _view_schema(name: str) -> T.StructType:
     return T.StructType([fields[c] for c in VIEW_COLUMNS[name]] + [T.StructField("ord", ORD)])
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The stored layout of view rows: view columns, `ord`, and `event_date` for time-keyed views.
+def _split(name: str) -> dict:
+    return {"date": "event_date"} if name in TIME_KEYED else {"bucket_by": BUCKET_KEYS[name]}
 
-    Dates are gathered before the write, so that the number of files follows
-    the amount of data instead of tasks times dates; large dates stay split.
-    """
+
+def write_view_part(rows: DataFrame, root: str, name: str, write: str, buckets: int = 1) -> str:
+    """Write (or replace) the part of `write` in view `name`; `rows` has the view columns and `ord`."""
     rows = rows.select(*VIEW_COLUMNS[name], "ord")
     if name in TIME_KEYED:
-        rows = rows.withColumn("event_date", F.to_date("rev_timestamp")).hint("rebalance", F.col("event_date"))
-    return rows
-
-
-def _partitions(name: str, *leading: str) -> list[str]:
-    return [*leading, "event_date"] if name in TIME_KEYED else list(leading)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def write_view_part(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write (or replace) part `batch_id` of view `name`; `rows` has the view columns and `ord`."""
-    writer = _stored(rows, name).write.mode("overwrite")
-    parts = _partitions(name)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(f"{root}/{name}/batch={batch_id}")
-
+        rows = rows.withColumn("event_date", F.to_date("rev_timestamp"))
+    return parts.write_part(rows, f"{root}/{name}", write, buckets=buckets, **_split(name))
 
-def replace_view(rows: DataFrame, root: str, name: str) -> None:
-    """Replace every part of view `name` with `rows` as its archive part."""
-    stored = _stored(rows, name).withColumn("batch", F.lit(ARCHIVE_BATCH))
-    stored.write.mode("overwrite").partitionBy(*_partitions(name, "batch")).parquet(f"{root}/{name}")
 
-
-def has_part(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    """True when part `batch_id` of view `name` was written completely."""
-    marks = [f"{root}/{name}/batch={batch_id}/_SUCCESS"]
-    if batch_id == ARCHIVE_BATCH:
-        marks.append(f"{root}/{name}/_SUCCESS")
-    return any(path_exists(spark, mark) for mark in marks)
-
-
-def _part_numbers(spark: SparkSession, root: str, name: str) -> list[int]:
-    """The numbers of the completely written parts of view `name`, retired ones included."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
-    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [status.getPath().getName() for status in found]
-    numbers = [int(part.removeprefix("batch=")) for part in names if part.startswith("batch=")]
-    return [n for n in numbers if has_part(spark, root, name, n)]
-
-
-def _retired_parts(spark: SparkSession, root: str, name: str) -> list[int]:
-    """The parts of view `name` that compactions replaced: one number per earlier write."""
-    folder = f"{root}/{name}/_retired"
-    if not path_exists(spark, folder):
-        return []
-    return [row.part for row in spark.read.schema("part int").parquet(f"{folder}/*").collect()]
+def replace_view(rows: DataFrame, root: str, name: str, buckets: int = 1) -> None:
+    """Make `rows` the whole content of view `name`."""
+    spark, folder = rows.sparkSession, f"{root}/{name}"
+    earlier = parts.live_parts(spark, folder)
+    write_view_part(rows, root, name, f"{ARCHIVE}-{uuid.uuid4().hex[:12]}", buckets)
+    parts.retire(spark, folder, earlier)
 
 
 def read_view_parts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The rows of all parts of view `name` in use, with `ord` and `batch`, before the latest-row rule."""
-    schema = _view_schema(name).add("batch", T.IntegerType())
-    if name in TIME_KEYED:
-        schema = schema.add("event_date", T.DateType())
-    if not path_exists(spark, f"{root}/{name}"):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).parquet(f"{root}/{name}")
-    retired = _retired_parts(spark, root, name)
-    return parts.filter(~F.col("batch").isin(retired)) if retired else parts
+    """The rows of all parts of view `name` in use, with `ord` and `part`, before the latest-row rule."""
+    return parts.read_parts(spark, f"{root}/{name}", _view_schema(name), **_split(name))
 
 
 def read_view(
     spark: SparkSession, root: str, name: str,
-    span: tuple[str | dt.datetime, str | dt.datetime] | None = None,
+    span: tuple[str | dt.datetime, str | dt.datetime] | None = None, key: object = None,
 ) -> DataFrame:
     """View `name` as stored: the latest row per key across all parts.
 
     `span` = (start, end) keeps the rows of a time-keyed view with event time
-    in [start, end); only the dates of the span are listed and read, and
-    since event time is part of the key the latest-row rule stays exact.
+    in [start, end), reading only its dates. `key` keeps the rows of another
+    view with that domain, user id or page id, reading only its buckets. Both
+    are part of the view's key, so the latest-row rule stays exact.
     """
-    parts = read_view_parts(spark, root, name)
+    rows = read_view_parts(spark, root, name)
     if span is not None:
         if name not in TIME_KEYED:
             raise ValueError(f"{name} is not keyed on event time")
         start, end = to_utc(span[0]), to_utc(span[1])
-        parts = parts.filter(
+        rows = rows.filter(
             (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
             & (F.col("rev_timestamp") >= ts_lit(start)) & (F.col("rev_timestamp") < ts_lit(end))
         )
-    return _latest(parts, name)
+    if key is not None:
+        if name in TIME_KEYED:
+            raise ValueError(f"{name} is keyed on event time: give a span")
+        column = BUCKET_KEYS[name][0]
+        value = F.lit(key).cast(rows.schema[column].dataType)
+        rows = rows.filter(parts.in_bucket_of(value) & (F.col(column) == value))
+    return _latest(rows, name)
 
 
-def _latest(parts: DataFrame, name: str) -> DataFrame:
-    latest = latest_by_key(parts.drop("batch", "event_date"), list(VIEW_KEYS[name]), order="ord")
-    return latest.select(*VIEW_COLUMNS[name], "ord")
+def _latest(rows: DataFrame, name: str) -> DataFrame:
+    columns = [*VIEW_COLUMNS[name], "ord"]
+    return latest_by_key(rows.select(*columns), list(VIEW_KEYS[name]), order="ord").select(*columns)
 
 
 def compact_view(spark: SparkSession, root: str, name: str) -> list[str]:
@@ -153,17 +112,14 @@ def compact_view(spark: SparkSession, root: str, name: str) -> list[str]:
     loses none. Retired folders are no longer read; whoever owns the store may
     delete them once no earlier reader is left.
     """
-    if not path_exists(spark, f"{root}/{name}"):
-        return []
-    numbers = _part_numbers(spark, root, name)
-    live = sorted(set(numbers) - set(_retired_parts(spark, root, name)))
+    folder = f"{root}/{name}"
+    live = parts.live_parts(spark, folder)
     if len(live) < 2:
         return []
-    part = min(*numbers, ARCHIVE_BATCH) - 1
-    write_view_part(_latest(read_view_parts(spark, root, name).filter(F.col("batch").isin(live)), name), root, name, part)
-    retired = spark.createDataFrame([(n,) for n in live], "part int").coalesce(1)
-    retired.write.mode("overwrite").parquet(f"{root}/{name}/_retired/{-part}")
-    return [f"{root}/{name}/batch={n}" for n in live]
+    rows = read_view_parts(spark, root, name)
+    write_view_part(_latest(rows, name), root, name, f"compact-{uuid.uuid4().hex[:12]}", parts.bucket_count(rows.count()))
+    parts.retire(spark, folder, live)
+    return [f"{folder}/part={part}" for part in live]
 
 
 def write_report(packed: DataFrame, root: str, name: str, start_hours: DataFrame) -> None:
@@ -172,20 +128,15 @@ def write_report(packed: DataFrame, root: str, name: str, start_hours: DataFrame
     An hour without a row in `packed` gets a blank one, which replaces what an
     earlier run stored for it.
     """
-    (
-        start_hours.select("start_hour").distinct().join(packed, "start_hour", "left")
-        .select(*[f.name for f in REPORT_TABLES[name].fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_hour")
-        .parquet(f"{root}/{name}")
-    )
+    rows = start_hours.select("start_hour").distinct().join(packed, "start_hour", "left")
+    rows = rows.select(*[f.name for f in REPORT_TABLES[name].fields], F.to_date("start_hour").alias("start_date"))
+    parts.write_part(rows, f"{root}/{name}", f"run-{uuid.uuid4().hex[:12]}", date="start_date")
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The stored report `name`; empty when nothing was written yet."""
+    """The stored report `name`, the latest write of each hour; empty when nothing was written yet."""
     schema = REPORT_TABLES[name]
-    if not path_exists(spark, f"{root}/{name}"):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(f"{root}/{name}")
-    return stored.filter(F.col("statistics").isNotNull()).select(*[f.name for f in schema.fields])
+    rows = parts.read_parts(spark, f"{root}/{name}", schema, date="start_date")
+    number = F.split("part", "-")[0].cast("int").alias("number")
+    latest = latest_by_key(rows.select(number, *[f.name for f in schema.fields]), ["start_hour"], order="number")
+    return latest.filter(F.col("statistics").isNotNull()).select(*[f.name for f in schema.fields])

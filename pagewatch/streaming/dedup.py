@@ -2,8 +2,8 @@
 
 Per micro-batch, the earliest record of each event id is kept, then those
 that an earlier batch emitted at the same or an earlier place in arrival
-order are dropped, and the rest is appended as part `batch=<id>` of the
-output. Topic partitions are read at their own pace, so a batch may bring an
+order are dropped, and the rest is added to the output as a part of its own,
+split by event id, so that a batch reads only the buckets of its own ids. Topic partitions are read at their own pace, so a batch may bring an
 earlier delivery of an event that is already out; it is emitted as a
 correction, and `read_emitted` lets the earliest delivery win. A replayed
 batch rewrites its own part from the same earlier parts, so nothing is
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagewatch.operators.keyed import probe
-from pagewatch.sources.store import path_exists
+from pagewatch.sources import parts
 from pagewatch.sources.topic import arrival_key, parse_records
 
 EMITTED_COLUMNS = ("event_id", "partition", "offset", "timestamp", "domain", "user_id", "page_id", "page_title", "rev_timestamp")
@@ -31,7 +31,7 @@ def _emitted_schema() -> T.StructType:
         T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
         T.StructField("domain", T.StringType()), T.StructField("user_id", T.LongType()),
         T.StructField("page_id", T.LongType()), T.StructField("page_title", T.StringType()),
-        T.StructField("rev_timestamp", T.TimestampType()), T.StructField("batch", T.LongType()),
+        T.StructField("rev_timestamp", T.TimestampType()),
     ])
 
 
@@ -43,15 +43,19 @@ def _first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def read_emitted(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event: its first delivery, with the batch that emitted it."""
+    """One row per event: its first delivery."""
     return _first_deliveries(emissions(spark, root))
 
 
 def emissions(spark: SparkSession, root: str) -> DataFrame:
     """Every emitted record in the output, corrections and what they correct included."""
-    if not path_exists(spark, f"{root}/emitted"):
-        return spark.createDataFrame([], _emitted_schema())
-    return spark.read.schema(_emitted_schema()).parquet(f"{root}/emitted")
+    return parts.read_parts(spark, f"{root}/emitted", _emitted_schema(), ["event_id"]).select(*EMITTED_COLUMNS)
+
+
+def emitted_before(spark: SparkSession, root: str, write: str, keys: DataFrame) -> DataFrame:
+    """What was emitted before `write` for the event ids of `keys`."""
+    rows = parts.read_parts(spark, f"{root}/emitted", _emitted_schema(), ["event_id"], before=write)
+    return probe(rows.filter(parts.in_buckets_of(keys, ["event_id"])), keys, ["event_id"])
 
 
 def dedup_batch(records: DataFrame, batch_id: int, root: str) -> None:
@@ -60,10 +64,11 @@ def dedup_batch(records: DataFrame, batch_id: int, root: str) -> None:
     events = parse_records(records, event_id=True).filter(F.col("event_id").isNotNull())
     first = _first_deliveries(events.select(*EMITTED_COLUMNS)).withColumn("ord", arrival_key()).persist()
     try:
-        earlier = emissions(spark, root).filter(F.col("batch") < F.lit(batch_id))
-        seen = probe(earlier, first, ["event_id"]).select(F.col("event_id").alias("seen_id"), arrival_key().alias("seen_ord"))
+        write = parts.write_name(spark, batch_id)
+        seen = emitted_before(spark, root, write, first).select(F.col("event_id").alias("seen_id"), arrival_key().alias("seen_ord"))
         fresh = first.join(seen, (F.col("event_id") == F.col("seen_id")) & (F.col("seen_ord") <= F.col("ord")), "left_anti")
-        fresh.select(*EMITTED_COLUMNS).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+        buckets = parts.bucket_count(first.count())
+        parts.write_part(fresh.select(*EMITTED_COLUMNS), f"{root}/emitted", write, ["event_id"], buckets)
     finally:
         first.unpersist()
 

@@ -1,11 +1,11 @@
 """Continuous ingest of the topic into the five keyed views.
 
 Each micro-batch is parsed once, persisted, reduced to one row per view key
-(latest arrival wins inside the batch) and written as part `batch=<id>` of
-every view; reads apply the latest-row rule across parts (see
-`pagewatch.sources.store`). A replayed micro-batch rewrites its own parts
-with the same rows, so the views do not change; the query's checkpoint
-makes a restart resume after the last committed batch. Records that lack a
+(latest arrival wins inside the batch) and written as a part of every view;
+reads apply the latest-row rule across parts (see `pagewatch.sources.store`).
+A replayed micro-batch rewrites its own parts with the same rows, so the views
+do not change; the query's checkpoint makes a restart resume after the last
+committed batch. A query with a new checkpoint adds parts of its own. Records that lack a
 view key are written to a quarantine table and the stream keeps running.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagewatch.plans.audits import missing_views
 from pagewatch.plans.jobs import read_views, write_views
-from pagewatch.sources import store
+from pagewatch.sources import parts, store
 from pagewatch.sources.topic import archive_key, arrival_key, parse_records
 
 
@@ -29,11 +29,12 @@ def ingest_batch(records: DataFrame, batch_id: int, root: str) -> None:
     """
     events = parse_records(records, extra=("value",)).withColumn("ord", arrival_key()).persist()
     try:
+        write = parts.write_name(records.sparkSession, batch_id)
         with_users = not events.filter(F.col("user_id").isNotNull()).isEmpty()
         skip = () if with_users else ("user_table", "user_time_table")
-        write_views(events, root, batch_id, skip=skip)
+        write_views(events, root, write, skip=skip)
         rejects = missing_views(events).select("partition", "offset", "timestamp", "missing_views", "value")
-        rejects.write.mode("overwrite").parquet(f"{root}/rejected_events/batch={batch_id}")
+        parts.write_part(rejects, f"{root}/rejected_events", write)
     finally:
         events.unpersist()
 
@@ -62,9 +63,10 @@ def backfill(spark: SparkSession, events: DataFrame, root: str) -> bool:
     later topic event replaces an archive event with the same key and never
     the reverse. Returns False when the seed part already exists.
     """
-    if all(store.has_part(spark, root, name, store.ARCHIVE_BATCH) for name in store.VIEW_KEYS):
+    seeds = [parts.part_for(spark, f"{root}/{name}", store.ARCHIVE) for name in store.VIEW_KEYS]
+    if all(parts.path_exists(spark, f"{root}/{name}/part={seed}/_SUCCESS") for name, seed in zip(store.VIEW_KEYS, seeds)):
         return False
-    write_views(events.withColumn("ord", archive_key()), root, store.ARCHIVE_BATCH)
+    write_views(events.withColumn("ord", archive_key()), root, store.ARCHIVE)
     return True
 
 

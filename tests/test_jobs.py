@@ -100,8 +100,8 @@ def test_rebuild_in_parts_equals_one_run(spark, events, tmp_path):
     cut = events.approxQuantile("seq", [0.5], 0.0)[0]
     from pagewatch.sources.topic import archive_key
     keyed = events.withColumn("ord", archive_key())
-    jobs.write_views(keyed.filter(F.col("seq") <= cut), out, 0)
-    jobs.write_views(keyed.filter(F.col("seq") > cut), out, 1)
+    jobs.write_views(keyed.filter(F.col("seq") <= cut), out, "first")
+    jobs.write_views(keyed.filter(F.col("seq") > cut), out, "second")
     assert spark_rows(jobs.read_views(spark, out)) == spark_rows(views.all_views(events))
 
 

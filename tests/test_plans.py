@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import re
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pagewatch import entrypoints
 from pagewatch.functions.time import ts_lit
 from pagewatch.plans import jobs, reports, views
-from pagewatch.sources import store, topic
+from pagewatch.sources import parts, store, topic
+from pagewatch.sources.topic import archive_key
+from pagewatch.streaming import dedup
 from tests.conftest import data_dir
 
 
@@ -103,3 +106,34 @@ def test_hourly_reports_from_store_read_only_their_dates(spark, root, tmp_path):
 def test_payloads_are_parsed_once(spark, root):
     parsed = topic.parse_records(topic.read_records(spark, root)).filter("domain IS NOT NULL AND page_id > 5 AND page_title != ''")
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def partition_filters(df) -> str:
+    return " ".join(line.split("PartitionFilters: [")[1].split("], PushedFilters")[0] for line in scans(plan_of(df)))
+
+
+def test_key_lookups_and_micro_batches_read_only_their_buckets(spark, tmp_path):
+    folder = f"{tmp_path}/page_table"
+    rows = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("A").alias("page_title"), archive_key("id").alias("ord"))
+    store.write_view_part(rows, str(tmp_path), "page_table", "first", buckets=parts.bucket_count(1000, rows_per_bucket=10))
+    store.write_view_part(rows.limit(3), str(tmp_path), "page_table", "second")
+    assert len(glob.glob(f"{folder}/part=1-first/of=128/bucket=*")) == 128 and len(glob.glob(f"{folder}/part=2-second/of=*/*")) == 1
+
+    page = store.read_view(spark, str(tmp_path), "page_table", key=7)
+    assert "bucket" in partition_filters(page)
+    assert [r.page_id for r in page.collect()] == [7]
+    by_user = store.read_view(spark, str(tmp_path), "user_table", key=7)
+    assert by_user.count() == 0
+
+    batch = spark.createDataFrame([(7,), (8,)], "page_id long")
+    touched = store.read_view_parts(spark, str(tmp_path), "page_table").filter(parts.in_buckets_of(batch, ["page_id"]))
+    assert "bucket" in partition_filters(touched)
+    assert {7, 8} <= {r.page_id for r in touched.collect()} and touched.select("part", "bucket").distinct().count() <= 3
+
+
+def test_a_dedup_probe_reads_only_the_buckets_of_its_events(spark, tmp_path):
+    records = topic.read_records(spark, data_dir("sf0.001"))
+    dedup.dedup_batch(records, 0, str(tmp_path))
+    keys = dedup.emissions(spark, str(tmp_path)).limit(2)
+    earlier = dedup.emitted_before(spark, str(tmp_path), "later", keys)
+    assert "bucket" in partition_filters(earlier) and earlier.count() == 2
