@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.llm import decontamination, html_text, language, near_dedup, pieces, quality_rules, secrets, url_filter, warc
+from pagewatch.llm import decontamination, html_text, language, line_dedup, near_dedup, pieces, quality_rules, secrets, url_filter, warc
 from pagewatch.sources.tables import read_table
 
 
@@ -105,3 +105,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by its host's trust."""
     return url_filter.judged_urls(read_table(spark, root, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because ten documents or more share them, and a digest of the rest."""
+    kept = line_dedup.without_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
