@@ -7,11 +7,16 @@ the text: then they are a frame around it. For every other node the density is i
 characters outside links per tag; a link's text counts for nothing. The node
 whose children have the largest sum of densities holds the main text. If an
 article element encloses it, that is the article. Otherwise the parts beside it
-on the way up to the body must be comparable: their characters outside links
-must stand in blocks at least half as long as those of the main text. Tags in
-a paragraph or around it do not count there, so a short section of the article
-stays while link lists, teasers and short comments go. Headings and single
-lines next to the main text stay with it.
+on the way up to the main element or the body must be comparable: their
+characters outside links must stand in blocks at least half as long as those of
+the main text. Tags in a paragraph or around it do not count there, so a short
+section of the article stays while link lists, teasers and short comments go.
+Headings and single lines next to the main text stay with it, and so does what
+stands between two comparable parts, unless it is a list of links.
+
+A header element outside an article is part of it if it stands with the main
+text, apart from the site's menu. Headings and paragraphs are never judged by
+their class or id.
 """
 
 from __future__ import annotations
@@ -52,6 +57,8 @@ ENDS = {
 # Elements that an implied end never crosses.
 SCOPES = frozenset("html body table ul ol dl article section main div td th blockquote".split())
 ROOTS = frozenset(("article", "main"))
+# Elements whose class or id says nothing about whether they belong to the article.
+TRUSTED = INLINE | HEADINGS | frozenset(("p", "html", "body", *ROOTS))
 # Words of a class or id that mark a part as not belonging to the article.
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
@@ -86,13 +93,14 @@ def _doubt(name: str, attributes: str, within_article: bool) -> str:
     doubt = "part" if name in DOUBTFUL or (name == "header" and not within_article) else ""
     if not attributes or name in ROOTS or name in ("html", "body"):
         return doubt
+    named = name not in TRUSTED
     for match in _ATTRIBUTE.finditer(attributes):
         key, value = (match[1] or "").lower(), match[2] or match[3] or match[4] or ""
-        if key in ("class", "id") and COMMENTS.search(value):
+        if named and key in ("class", "id") and COMMENTS.search(value):
             return "comments"
         if key == "hidden" or (key == "aria-hidden" and value.lower() == "true") or (key == "role" and value.lower() in HIDING_ROLES):
             doubt = "part"
-        elif key in ("class", "id") and NOT_ARTICLE.search(value):
+        elif named and key in ("class", "id") and NOT_ARTICLE.search(value):
             doubt = "part"
     return doubt
 
@@ -213,25 +221,55 @@ def _is_apart(part: Node, beside_main: bool) -> bool:
     return part.name in ("div", "section", "center", "td") and any(isinstance(p, Node) and p.name not in INLINE for p in part.parts)
 
 
+def densest(nodes: list[Node]) -> Node:
+    """The node whose children have the largest sum of densities; `nodes` stand parents before children."""
+    for node in reversed(nodes):
+        _measure(node)
+    return max(nodes, key=lambda n: n.total)
+
+
+def _keep_headline(best: Node, top: Node) -> None:
+    """Take back the header that stands with the main text, unless a menu shows that it is the site's."""
+    for around in (best, best.parent):
+        if around is None or around is top or around.name == "body":
+            return
+        inner = [p for p in around.parts if isinstance(p, Node)]
+        if not any(p.name == "nav" for p in inner):
+            for part in inner:
+                if part.name == "header" and part.doubt == "part" and not any(x.name == "nav" for x in _in_order(part)):
+                    part.dropped = False
+                    densest(_in_order(part))
+
+
+def _prune(at: Node, least: float, below: Node | None, beside_main: bool) -> None:
+    """Drop the parts of `at` that do not compare with the main text."""
+    parts = [p for p in at.parts if isinstance(p, Node) and not p.dropped]
+    comparable = [i for i, part in enumerate(parts) if part is below or _block_length(part) >= least]
+    for i, part in enumerate(parts):
+        if part is below or part.name == "header" or _block_length(part) >= least:
+            continue
+        if comparable and comparable[0] < i < comparable[-1]:
+            part.dropped = part.name in GROUPS and part.linked > part.chars
+        else:
+            part.dropped = _is_apart(part, beside_main)
+
+
 def main_node(root: Node) -> Node:
     """The subtree that holds the main text; parts in it that do not belong are dropped."""
     nodes = _in_order(root)
-    for node in reversed(nodes):
-        _measure(node)
-    best = max(nodes, key=lambda n: n.total)
-    body = next((n for n in nodes if n.name == "body"), root)
+    best = densest(nodes)
+    top = next((n for n in nodes if n.name == "body"), root)
     outer = best
     while outer is not None and outer.name not in ROOTS:
         outer = outer.parent
-    if outer is not None:
+    if outer is not None and outer.name == "article":
         return outer
+    top = outer or top
+    _keep_headline(best, top)
     least, at, below = COMPARABLE * _block_length(best), best, None
     while True:
-        beside_main = at is best or at is not body
-        for part in at.parts:
-            if isinstance(part, Node) and not part.dropped and part is not below and _block_length(part) < least:
-                part.dropped = _is_apart(part, beside_main)
-        if at is body or at.parent is None:
+        _prune(at, least, below, beside_main=at is best or at is not top)
+        if at is top or at.parent is None:
             return at
         at, below = at.parent, at
 

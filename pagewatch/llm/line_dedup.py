@@ -106,7 +106,8 @@ def repeated_lines(lines: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool
     unsettled = found.filter(~F.col("settled"))
     counts = unsettled.select(*LINE, *DOC).distinct().groupBy(*LINE).agg(F.count("*").alias("docs"))
     firsts = unsettled.groupBy(*LINE).agg(F.min(F.struct(*DOC, "position")).alias("first"))
-    shared = counts.filter(F.col("docs") >= min_docs).join(firsts, LINE)
+    # Few lines, with their size known once written: the frequent ones need no shuffle to meet them.
+    shared = stored(counts.filter(F.col("docs") >= min_docs).join(firsts, LINE), "shared-lines")
     dropped = unsettled.join(shared, LINE)
     if keep_first:
         dropped = dropped.filter(F.struct(*DOC, "position") != F.col("first"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from pagewatch.llm.html_text import main_text, main_text_column
+from pagewatch.llm.html_text import _in_order, densest, main_text, main_text_column, parse
 
 BODY = "A sentence of the article that is long enough to count. " * 3
 TEXT = BODY.strip()
@@ -86,3 +88,44 @@ def test_column(spark):
     df = spark.createDataFrame([(1, "<p>a</p>"), (2, None)], "page_id long, html string")
     assert [r.t for r in df.select(main_text_column(df.html).alias("t")).collect()] == ["a", ""]
     assert df.limit(0).select(main_text_column(df.html)).count() == 0
+
+
+LINKS = '<ul><li><a href="/a">One of our other stories</a><li><a href="/b">Another one that you may like</a></ul>'
+SECTION = '<div><p>"Well?"</p><p>"No."</p></div>'
+
+
+@pytest.mark.parametrize("page,expected", [
+    (f"<div><header><h1>Head</h1></header><p>{BODY}</p><p>{BODY}</p></div>", f"Head\n\n{TEXT}\n\n{TEXT}"),
+    (f"<div><header><h1>Head</h1></header><div><p>{BODY}</p><p>{BODY}</p></div></div>", f"Head\n\n{TEXT}\n\n{TEXT}"),
+    (f'<article><h1 class="page-header">Head</h1><p>{BODY}</p></article>', f"Head\n\n{TEXT}"),
+    (f'<article><p>{BODY}</p><p class="share-price">It rose.</p></article>', f"{TEXT}\n\nIt rose."),
+    (f"<div><p>{BODY}</p>{SECTION}<p>{BODY}</p></div>", f'{TEXT}\n\n"Well?"\n\n"No."\n\n{TEXT}'),
+    (f"<div><div><p>{BODY}</p></div>{SECTION}<div><p>{BODY}</p></div></div>", f'{TEXT}\n\n"Well?"\n\n"No."\n\n{TEXT}'),
+    (f"<main><div><h1>Head</h1><p>{BODY}</p></div>{LINKS}</main>", f"Head\n\n{TEXT}"),
+    (f"<main><h1>Head</h1><p>{BODY}</p><p>{BODY}</p>{LINKS}</main>", f"Head\n\n{TEXT}\n\n{TEXT}"),
+])
+def test_all_of_the_article_and_nothing_else(page, expected):
+    assert main_text(FRAME.format(page)) == expected
+
+
+def plain_density(node):
+    """(characters outside links, tags, sum of the children's densities), with nothing remembered between nodes."""
+    inner = [p for p in node.parts if not isinstance(p, str) and not p.dropped]
+    own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+    found = [plain_density(x) for x in inner]
+    chars = 0 if node.name == "a" else own + sum(c for c, _, _ in found)
+    return chars, 1 + sum(t for _, t, _ in found), own + sum(c / t for c, t, _ in found)
+
+
+def test_the_main_text_has_the_largest_sum_of_densities():
+    rng = random.Random(1)
+
+    def markup(depth):
+        tag = rng.choice(["div", "p", "b", "a", "section", "ul"]) if depth else "p"
+        inner = "".join(markup(depth - 1) if rng.random() < 0.6 else "word " * rng.randrange(20) for _ in range(3)) if depth else "text " * rng.randrange(30)
+        return f"<{tag}>{inner}</{tag}>"
+
+    for _ in range(100):
+        nodes = _in_order(parse(f"<body>{markup(4)}{markup(4)}</body>"))
+        sums = [plain_density(node)[2] for node in nodes]
+        assert densest(nodes).total == pytest.approx(max(sums))
