@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagewatch.llm.sampling import drawn_by_group
+from pagewatch.llm.sampling import drawn_by_group, passages
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -31,10 +31,15 @@ SYMBOLS = 64
 LANGUAGE_ROWS = 750
 TEXT_WINDOWS = 4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]")
 _BATCH = 512
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as ½ or Ⅷ stand in words but are numbers."""
+    return any(found[0].isalpha() for found in _WORD.finditer(text))
+
+
 def _windows(text: str) -> np.ndarray:
     """A text's bytes in rows of a window each, the last one padded with spaces."""
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
@@ -98,11 +103,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 3) -
 
     Without a text that has a letter, the network knows no language.
     """
-    languages = sorted({label for text, label in zip(texts, labels) if _LETTER.search(text)})
+    languages = sorted({label for text, label in zip(texts, labels) if has_letter(text)})
     rng = np.random.default_rng(seed)
     inputs, targets = [], []
     for text, label in zip(texts, labels):
-        if _LETTER.search(text):
+        if has_letter(text):
             rows = _windows(text)
             inputs.append(rows)
             targets += [languages.index(label)] * len(rows)
@@ -154,13 +159,6 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return [*found, np.maximum(hidden, 0).T @ error, error.sum(axis=0)]
 
 
-def _passages(text: Column, count: int) -> Column:
-    """Up to `count` passages of a window's length, spread evenly from a text's start to its end."""
-    size = F.char_length(text)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.floor(i * F.greatest(F.lit(WINDOW), (size - WINDOW) / max(1, count - 1))))
-    return F.transform(F.filter(starts, lambda at: (at == 0) | (at < size)), lambda at: F.substring(text, at.cast("int") + 1, F.lit(WINDOW)))
-
-
 def fit(
     labelled: DataFrame, text_col: str = "text", label_col: str = "lang", language_rows: int = LANGUAGE_ROWS, text_windows: int = TEXT_WINDOWS
 ) -> Network:
@@ -170,15 +168,15 @@ def fit(
     and labels are not used.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter("text IS NOT NULL AND label IS NOT NULL")
-    sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", "label", _passages(F.col("text"), text_windows).alias("passages"))
+    sample = drawn_by_group(usable, "label", F.col("text"), language_rows).select("_draw", "label", passages(F.col("text"), text_windows, WINDOW).alias("passages"))
     rows = sorted(sample.collect(), key=lambda r: (r["_draw"], r.label))
-    passages = [(p.encode("utf-8", "replace")[:WINDOW].decode("utf-8", "ignore"), r.label) for r in rows for p in r.passages]
-    return train([text for text, _ in passages], [label for _, label in passages])
+    windows = [(p.encode("utf-8", "replace")[:WINDOW].decode("utf-8", "ignore"), r.label) for r in rows for p in r.passages]
+    return train([text for text, _ in windows], [label for _, label in windows])
 
 
 def identify(texts: Iterable[str | None], net: Network, tables: list[list[np.ndarray]]) -> list[tuple[str, float]]:
     """(language, score) of each text, from the mean over all its windows."""
-    windows = [_windows(t) if t is not None and _LETTER.search(t) else None for t in texts]
+    windows = [_windows(t) if t is not None and has_letter(t) else None for t in texts]
     known = [w for w in windows if w is not None]
     if not known or not net.languages:
         return [(UNDETERMINED, 0.0)] * len(windows)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewatch.session import stored
+
 _PARTS = 1 << 30
 
 
@@ -19,14 +21,22 @@ def drawn(rows: DataFrame, by: Column, size: int) -> DataFrame:
     return rows.withColumn("_draw", draw).filter(F.pmod("_draw", F.lit(_PARTS)) < int(share * _PARTS)).dropDuplicates(["_draw"])
 
 
-def drawn_by_group(rows: DataFrame, group: str, by: Column, size: int | Column) -> DataFrame:
-    """About `size` rows at most for each value of the column `group`, each with another value of `by`.
+def drawn_by_group(rows: DataFrame, group: str, by: Column, size: int) -> DataFrame:
+    """At most `size` rows for each value of the column `group`: those with the smallest hashes of `by`, one for each.
 
-    The share of a group follows from its number of distinct values, so neither
-    a rare group nor one with many copies is missed. `size` may depend on the group.
+    Neither a rare group nor one with many copies is missed. The hashes are
+    chosen first, so what decides the group is computed once; `rows` without
+    the column `group` are then met by `size` hashes a group only.
     """
     hashed = rows.withColumn("_draw", F.xxhash64(by))
-    counts = hashed.groupBy(group).agg(F.approx_count_distinct("_draw", 0.02).alias("_distinct"))
-    shares = counts.select(group, (F.least(F.lit(1.0), F.lit(size) / F.col("_distinct")) * _PARTS).alias("_share"))
-    found = hashed.join(F.broadcast(shares), group).filter(F.pmod("_draw", F.lit(_PARTS)) < F.col("_share"))
-    return found.drop("_share").dropDuplicates([group, "_draw"])
+    place = F.row_number().over(Window.partitionBy(group).orderBy("_draw"))
+    chosen = hashed.select(group, "_draw").distinct().withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")
+    chosen = stored(chosen, "drawn")
+    return hashed.drop(group).join(F.broadcast(chosen), "_draw").dropDuplicates([group, "_draw"])
+
+
+def passages(text: Column, count: int, length: int) -> Column:
+    """Up to `count` passages of `length` characters, spread evenly from a text's start to its end."""
+    size = F.char_length(text)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.floor(i * F.greatest(F.lit(length), (size - length) / max(1, count - 1))))
+    return F.transform(F.filter(starts, lambda at: (at == 0) | (at < size)), lambda at: F.substring(text, at.cast("int") + 1, F.lit(length)))

@@ -88,3 +88,8 @@ def test_held_out_accuracy(spark, sf001):
     held = got.filter("held_out").join(docs, "doc_id")
     assert held.agg(F.avg(F.expr("cast(lang_pred = lang as double)"))).first()[0] >= 0.97
     assert got.filter("held_out != (crc32(cast(cast(doc_id as string) as binary)) % 4 = 2)").count() == 0
+
+
+def test_numbers_that_stand_in_words_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½", "²", "Ⅷ", "①", "12 _ ½", "٣"]))
+    assert all(map(language.has_letter, ["a", "½ é", "ª", "漢", "1x"]))
