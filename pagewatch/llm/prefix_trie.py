@@ -122,12 +122,13 @@ def extents(common: np.ndarray) -> Callable[[np.ndarray, np.ndarray], tuple[np.n
     return find
 
 
-def shard_nodes(rows: pd.DataFrame, shard: int, edges: np.ndarray) -> pd.DataFrame:
+def shard_nodes(rows: pd.DataFrame, shard: int, edges: np.ndarray, spans: np.ndarray) -> pd.DataFrame:
     """What one shard knows of each prefix that occurs in it.
 
     `rows` has (key, conv_id, n, ends), sorted by key, each key once. `edges[s]`
     is the LCP of the last key before shard s and its first one; -1 where s is the
-    first shard, and for the end after the last shard.
+    first shard, and for the end after the last shard. `spans[s]` is what all
+    keys of shard s share.
     """
     keys, ids = rows.key.tolist(), rows.conv_id.to_numpy()
     common = common_turns(keys)
@@ -168,7 +169,7 @@ def shard_nodes(rows: pd.DataFrame, shard: int, edges: np.ndarray) -> pd.DataFra
         while open_.any():
             at -= 1
             found[open_] = at
-            open_ &= of_depth <= edges[at]
+            open_ &= of_depth <= min(edges[at], spans[at])
         return found
 
     owner = begins_in(depth, first == 0)
@@ -199,14 +200,15 @@ def shard_nodes(rows: pd.DataFrame, shard: int, edges: np.ndarray) -> pd.DataFra
     })
 
 
-def _sharded(merged: DataFrame) -> tuple[DataFrame, dict[int, int], np.ndarray]:
-    """The keys dealt to shards in key order (`part`), each part's place, and the LCPs at the edges: two numbers a shard."""
+def _sharded(merged: DataFrame) -> tuple[DataFrame, dict[int, int], np.ndarray, np.ndarray]:
+    """The keys dealt to shards in key order (`part`), each part's place, and the LCPs at the edges and across each shard."""
     size = merged.agg(F.sum(F.length("key") + 100)).first()[0] or 0
     dealt = merged.repartitionByRange(int(size // SHARD_BYTES) + 1, "key").withColumn("part", F.spark_partition_id())
     dealt = stored(dealt, "trie-keys")
     bounds = dealt.groupBy("part").agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("part").collect()
     edges = [-1, *[int(common_turns([a["last"], b["first"]])[1]) for a, b in zip(bounds, bounds[1:])], -1]
-    return dealt, {b["part"]: i for i, b in enumerate(bounds)}, np.array(edges)
+    spans = [int(common_turns([b["first"], b["last"]])[1]) for b in bounds]
+    return dealt, {b["part"]: i for i, b in enumerate(bounds)}, np.array(edges), np.array(spans)
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -221,10 +223,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     keys = conversation_keys(turns, conversations).repartition("key").sortWithinPartitions("key", "conv_id")
     merged = stored(keys.mapInPandas(_merged, "key binary, conv_id long, n long, ends string"), "conversations")
-    dealt, places, edges = _sharded(merged)
+    dealt, places, edges, spans = _sharded(merged)
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return shard_nodes(rows.sort_values("key", ignore_index=True), places[key[0]], edges)
+        return shard_nodes(rows.sort_values("key", ignore_index=True), places[key[0]], edges, spans)
 
     nodes = stored(dealt.groupBy("part").applyInPandas(search, _NODES), "prefixes")
     crossing = nodes.filter("begins_in >= 0").groupBy("begins_in", "depth").agg(
