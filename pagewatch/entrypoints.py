@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import HOUR, floor_hour, hour_of, to_utc
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
-from pagewatch.plans import audits, batch_serving, jobs, reports, served, views
+from pagewatch.plans import audits, batch_serving, changes, drift, jobs, publishing, reports, served, views
 from pagewatch.session import job_folder, stored
 from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
@@ -236,6 +236,23 @@ def stale_report_hours(spark: SparkSession, root: str) -> DataFrame:
     return audits.stale_report_hours(parsed, read_table(spark, root, "report_runs"))
 
 
+def lost_upstream_events(spark: SparkSession, root: str) -> DataFrame:
+    return audits.lost_upstream_events(read_archive(spark, root))
+
+
+def creator_retention(spark: SparkSession, root: str) -> DataFrame:
+    return audits.creator_retention(views.latest_event_per_page(flat_events(spark, root)))
+
+
+def report_drift_history(spark: SparkSession, root: str) -> DataFrame:
+    parsed = stored(topic.parse_records(topic.read_records(spark, root)), "parsed-records")
+    return drift.report_drift_history(parsed, read_table(spark, root, "report_runs"))
+
+
+def missed_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    return drift.missed_report_requests(_parsed_requests(spark, root), read_table(spark, root, "report_runs"))
+
+
 # Topic, frames and request log.
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +369,22 @@ def report_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def view_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return stored(changes.view_change_log(flat_events(spark, root)), "view-changes")
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    events = flat_events(spark, root, _span(FIRST_HOUR, LAST_HOUR, 6))
+    page_time = views.page_time_table(events)
+    messages = stored(publishing.report_messages({
+        "domain_stats": reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=1),
+        "domain_bot_stats": reports.domain_report_history(page_time, FIRST_HOUR, LAST_HOUR, width=6, bots=True),
+        "user_stats": reports.user_report_history(views.user_time_table(events), FIRST_HOUR, LAST_HOUR, width=6, k=20),
+    }), "report-messages")
+    relay.send(messages.select(F.lit(None).cast("binary").alias("key"), "value"), path=job_folder(spark, "reports-topic"))
+    return messages
+
+
 # Streaming jobs over the captured topic records, run until the captured input is drained.
 # `out` names the folder of a job's output and checkpoint: a run given the folder of an
 # earlier one resumes where that stopped. Without it the job starts anew.
@@ -382,6 +415,13 @@ def compact_views(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return ingest.stored_views(spark, f"{out}/views")
 
 
+def replay_rejected_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_folder(spark, "ingest")
+    stream_ingest(spark, root, out)
+    jobs.replay_rejected(spark, f"{out}/views")
+    return ingest.stored_views(spark, f"{out}/views")
+
+
 def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or job_folder(spark, "dedup")
     query = dedup.start_dedup(_topic_stream(spark, root), f"{out}/events", f"{out}/checkpoint", DRAIN)

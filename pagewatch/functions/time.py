@@ -59,6 +59,11 @@ def plus_hours(ts: Column, hours: int | Column) -> Column:
     return ts + F.make_dt_interval(hours=amount)
 
 
+def time_text(ts: Column) -> Column:
+    """The UTC time as text, `YYYY-MM-DD hh:mm:ss` on a 24-hour clock."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+
+
 def event_time_text_may_fall_in(text: Column, start: str | dt.datetime, end: str | dt.datetime) -> Column:
     """A predicate on raw event-time text that keeps every row whose instant can lie in [start, end).
 

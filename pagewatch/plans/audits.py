@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewatch.functions.time import hour_of, plus_hours
+from pagewatch.operators.adjacent import with_adjacent
 from pagewatch.operators.keyed import latest_by_key, non_null
 from pagewatch.functions.text import normalize_title
 from pagewatch.plans import views
@@ -288,3 +289,40 @@ def bot_share_by_domain(page_time: DataFrame) -> DataFrame:
         F.count_if(F.col("user_is_bot") == F.lit(True)).alias("bot_pages"),
         F.count_if(F.col("user_is_bot").isNull()).alias("unknown_flag"),
     )
+
+
+SLICE_OFFSETS_BITS = 20
+
+
+def lost_upstream_events(archive: DataFrame, slice_bits: int = SLICE_OFFSETS_BITS) -> DataFrame:
+    """Runs of upstream offsets that the archive lacks, between the first and last of each topic partition.
+
+    Offsets are searched in slices of 2**`slice_bits`, so one huge partition is
+    shared by many tasks. They may be any 64-bit integers, hence `lost` is a decimal.
+    """
+    keys = ["topic", "partition"]
+    offsets = archive.select(*[F.col(f"meta.{c}").alias(c) for c in (*keys, "offset")])
+    offsets = offsets.filter(non_null(*keys, "offset")).distinct()
+    before = with_adjacent(offsets, keys, "offset", F.col("offset"), F.shiftright("offset", slice_bits), "before")
+    # Any later offset is greater than the one before, so adding one to that cannot overflow.
+    gaps = before.filter("before IS NOT NULL").filter(F.col("offset") != F.col("before") + 1)
+    first, last = F.col("before") + 1, F.col("offset") - 1
+    lost = last.cast("decimal(20,0)") - first.cast("decimal(20,0)") + 1
+    return gaps.select(*keys, first.alias("first_offset"), last.alias("last_offset"), lost.cast("decimal(20,0)").alias("lost"))
+
+
+def creator_retention(latest_pages: DataFrame) -> DataFrame:
+    """Per day of first creation: its accounts, and how many of them created pages on each later day.
+
+    `latest_pages` has one row per wiki page. An account has at most one row
+    per day left after the first step, whatever its number of pages.
+    """
+    active = latest_pages.filter(non_null("user_id", "rev_timestamp"))
+    days = active.groupBy("user_id", F.to_date("rev_timestamp").alias("day")).agg(F.count("*").alias("pages"))
+    per_account = days.groupBy("user_id").agg(F.min("day").alias("cohort_day"), F.collect_list("day").alias("days"))
+    spread = per_account.select("cohort_day", F.explode("days").alias("day"))
+    counts = spread.groupBy("cohort_day", F.datediff("day", "cohort_day").cast("long").alias("day_number")).agg(
+        F.count("*").alias("active")
+    )
+    accounts = counts.filter("day_number = 0").select("cohort_day", F.col("active").alias("accounts"))
+    return counts.join(accounts, "cohort_day").select("cohort_day", "day_number", "accounts", "active")

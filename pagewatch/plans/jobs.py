@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pagewatch.functions.time import HOUR, floor_hour, plus_hours, ts_lit
 from pagewatch.operators.keyed import latest_by_key
 from pagewatch.plans import reports, views
 from pagewatch.plans.audits import missing_views
-from pagewatch.schemas import STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
-from pagewatch.sources import store
+from pagewatch.schemas import QUARANTINE, STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
+from pagewatch.sources import parts, store
 from pagewatch.sources.parts import bucket_count
-from pagewatch.sources.topic import archive_key
+from pagewatch.sources.topic import archive_key, arrival_key, parse_mended
 
 # Hours that each report's window covers.
 REPORT_HOURS = {"domain_stats": 1, "domain_bot_stats": 6, "user_stats": 6}
@@ -184,3 +185,28 @@ def report_backfill(
     stored = store_reports(domain, bots, users, hours, root).withColumn("run_hour", F.col("end_hour"))
     recomputed = stored.join(hours.withColumnRenamed("end_hour", "run_hour"), "run_hour", "left_semi")
     return recomputed.select("run_hour", *[f.name for f in STACKED_REPORTS.fields])
+
+
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """The topic records that a view of the store under `root` could not take."""
+    return parts.read_parts(spark, f"{root}/rejected_events", QUARANTINE).select(*QUARANTINE.names)
+
+
+def replay_rejected(spark: SparkSession, root: str) -> None:
+    """Mend the quarantined topic records of the store under `root` whose page id came as text.
+
+    A mended record enters the views with its own arrival key, so it replaces
+    older rows and never a newer one. What it wrote itself before, without a
+    page id, has the same key; of such rows the latest-row rule takes the one
+    that has a page id. Records that still miss a view stay in quarantine.
+    """
+    folder = f"{root}/rejected_events"
+    earlier = parts.live_parts(spark, folder)
+    events = parse_mended(quarantined(spark, root)).withColumn("ord", arrival_key()).persist()
+    try:
+        write = f"mended-{uuid.uuid4().hex[:12]}"
+        write_views(events.filter("mended"), root, write)
+        parts.write_part(missing_views(events).select(*QUARANTINE.names), folder, write)
+        parts.retire(spark, folder, earlier)
+    finally:
+        events.unpersist()

@@ -105,3 +105,9 @@ STACKED_REPORTS = _struct(
     ("domain", S), ("rank", L), ("user_id", L), ("user_name", S), ("created_pages", L),
     ("page_titles", T.ArrayType(S)),
 )
+
+# Topic records that a view they belong to could not take.
+QUARANTINE = _struct(
+    ("partition", T.IntegerType()), ("offset", L), ("timestamp", T.TimestampType()), ("missing_views", T.ArrayType(S)),
+    ("value", T.BinaryType()),
+)

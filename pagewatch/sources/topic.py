@@ -115,6 +115,18 @@ def parse_records(records: DataFrame, extra: tuple[str, ...] = (), event_id: boo
     )
 
 
+def parse_mended(records: DataFrame) -> DataFrame:
+    """`parse_records` with page ids that came as text read as numbers; `mended` tells which rows had one.
+
+    The text must be ASCII digits and fit 64 bits. `value` is kept.
+    """
+    as_text = T.StructType([T.StructField("page_id", T.StringType())])
+    text = F.col("event.page_id")
+    read = with_event(records, as_text).withColumn("_id", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")))
+    parsed = parse_records(read, extra=("value", "_id"))
+    return parsed.withColumn("page_id", F.coalesce("page_id", "_id")).withColumn("mended", F.col("_id").isNotNull()).drop("_id")
+
+
 def parse_events(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every record as a flat event with `seq`, its 1-based rank in arrival order.
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagewatch.plans.audits import missing_views
 from pagewatch.plans.jobs import read_views, write_views
+from pagewatch.schemas import QUARANTINE
 from pagewatch.sources import parts, store
 from pagewatch.sources.topic import archive_key, arrival_key, parse_records
 
@@ -33,7 +34,7 @@ def ingest_batch(records: DataFrame, batch_id: int, root: str) -> None:
         with_users = not events.filter(F.col("user_id").isNotNull()).isEmpty()
         skip = () if with_users else ("user_table", "user_time_table")
         write_views(events, root, write, skip=skip)
-        rejects = missing_views(events).select("partition", "offset", "timestamp", "missing_views", "value")
+        rejects = missing_views(events).select(*QUARANTINE.names)
         parts.write_part(rejects, f"{root}/rejected_events", write)
     finally:
         events.unpersist()
