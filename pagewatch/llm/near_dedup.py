@@ -8,6 +8,8 @@ vantage point at a boundary b: the inner side takes d <= b + r, the outer side
 d > b. By the triangle inequality no pair within r is separated, so only the
 rows near a boundary are searched on both sides. The upper levels of each tree
 deal the fingerprints to shards; the lower levels run inside a shard's task.
+The upper levels are laid out on a bounded sample: vantage points and boundaries
+follow the data, and a node is split only while it holds more than a shard.
 
 A leaf compares whole fingerprints and emits a spanning forest of its links,
 at most one per row, instead of all pairs of a dense group.
@@ -15,8 +17,8 @@ at most one per row, instead of all pairs of a dense group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,9 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SHARD_ROWS = 20_000
 _LEAF_ROWS = 256
-_SEED = 7
+# The tree's upper levels are laid out on about this many fingerprints at most (8 bytes each).
+SAMPLE_ROWS = 500_000
+_CANDIDATES = 8
 
 
 def _masks(max_bits: int) -> tuple[list[int], int]:
@@ -45,21 +49,64 @@ def _distance(values: np.ndarray, point: np.uint64, mask: int) -> np.ndarray:
     return np.bitwise_count((values ^ point) & np.uint64(mask))
 
 
-def _shards(values: np.ndarray, mask: int, radius: int, levels: int) -> list[np.ndarray]:
-    """Row positions of each of the 2**levels shards of one tree.
+@dataclass
+class Split:
+    """A tree node: rows within `boundary` of `point` go to the inner child, those beyond to the outer one.
 
-    All tasks draw the same vantage points, so every row meets its neighbours.
+    Children are places in the list of nodes, or shards as -1 - number.
     """
-    rng = np.random.default_rng(_SEED)
-    half = mask.bit_count() // 2
-    nodes = [np.arange(len(values))]
-    for _ in range(levels):
-        below = []
-        for rows in nodes:
-            far = _distance(values[rows], rng.integers(0, 2**64, dtype=np.uint64), mask)
-            below += [rows[far <= half + radius], rows[far > half]]
-        nodes = below
-    return nodes
+
+    point: np.uint64
+    boundary: int
+    inner: int = 0
+    outer: int = 0
+
+
+def _best_split(values: np.ndarray, mask: int, radius: int) -> Split | None:
+    """The split that leaves the least work, or none if every one leaves nearly all rows on one side."""
+    best, least = None, np.inf
+    for point in values[:: max(1, len(values) // _CANDIDATES)][:_CANDIDATES]:
+        within = np.cumsum(np.bincount(_distance(values, point, mask), minlength=BITS + radius + 1)).astype(np.float64)
+        inner, outer = within[radius : BITS + radius], len(values) - within[:BITS]
+        # Rows near a boundary are copied at every level, so work grows faster than rows.
+        work = np.where(np.maximum(inner, outer) <= 0.95 * len(values), inner**1.25 + outer**1.25, np.inf)
+        at = int(work.argmin())
+        if work[at] < least:
+            best, least = Split(point, at), work[at]
+    return best
+
+
+def plan_shards(sample: np.ndarray, mask: int, radius: int, sample_rows: float) -> tuple[list[Split], int]:
+    """The upper levels of a tree, and its number of shards, of about `sample_rows` of the sample each at most."""
+    splits: list[Split] = []
+    shards, todo = 0, [(sample, None, "")]
+    while todo:
+        values, parent, side = todo.pop()
+        split = _best_split(values, mask, radius) if len(values) > max(1, sample_rows) else None
+        if parent is not None:
+            setattr(parent, side, len(splits) if split else -1 - shards)
+        if split is None:
+            shards += 1
+            continue
+        splits.append(split)
+        far = _distance(values, split.point, mask)
+        todo += [(values[far <= split.boundary + radius], split, "inner"), (values[far > split.boundary], split, "outer")]
+    return splits, shards
+
+
+def dealt_rows(values: np.ndarray, mask: int, radius: int, splits: list[Split]) -> Iterator[tuple[int, np.ndarray]]:
+    """(shard, row positions) of the shards that any of `values` belongs to."""
+    todo = [(0 if splits else -1, np.arange(len(values)))]
+    while todo:
+        at, rows = todo.pop()
+        if not len(rows):
+            continue
+        if at < 0:
+            yield -1 - at, rows
+            continue
+        split = splits[at]
+        far = _distance(values[rows], split.point, mask)
+        todo += [(split.inner, rows[far <= split.boundary + radius]), (split.outer, rows[far > split.boundary])]
 
 
 def _forest(values: np.ndarray, rows: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
@@ -109,15 +156,18 @@ def linked_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, shard_rows:
     The links are a spanning forest of each shard, not all pairs.
     """
     masks, radius = _masks(max_bits)
-    levels = max(0, math.ceil(math.log2(max(1, fingerprints.count()) / shard_rows)))
+    count = max(1, fingerprints.count())
+    share = min(1.0, SAMPLE_ROWS / count)
+    drawn = fingerprints.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(2**30)) < int(share * 2**30)).select("fingerprint")
+    sample = drawn.toPandas().fingerprint.to_numpy(np.int64).view(np.uint64)
+    trees = [plan_shards(sample, mask, radius, shard_rows * share)[0] for mask in masks]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch.fingerprint.to_numpy().view(np.uint64)
-            for tree, mask in enumerate(masks):
-                for shard, rows in enumerate(_shards(values, mask, radius, levels)):
-                    if len(rows):
-                        yield batch.iloc[rows].assign(tree=tree, shard=shard)
+            for tree, (mask, splits) in enumerate(zip(masks, trees)):
+                for shard, rows in dealt_rows(values, mask, radius, splits):
+                    yield batch.iloc[rows].assign(tree=tree, shard=shard)
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values, ids = rows.fingerprint.to_numpy().view(np.uint64), rows.id.to_numpy()

@@ -91,3 +91,17 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a"), (3, "b c"), (3, "b c"), (9, "b c")]
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (3, 3), (9, 3)]
+
+
+def test_shards_of_a_million_fingerprints_are_even():
+    rng = np.random.default_rng(9)
+    values = rng.integers(0, 2**64, 1_000_000, dtype=np.uint64)
+    values[:300_000] = values[0] ^ (np.uint64(1) << rng.integers(0, 64, (300_000, 9), dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    masks, radius = near_dedup._masks(near_dedup.MAX_BITS)
+    planned = near_dedup.SHARD_ROWS
+    splits, shards = near_dedup.plan_shards(values[::4], masks[0], radius, planned / 4)
+    sizes = {}
+    for shard, rows in near_dedup.dealt_rows(values, masks[0], radius, splits):
+        sizes[shard] = len(rows)
+    assert len(sizes) <= shards and max(sizes.values()) <= 3 * planned
+    assert sum(sizes.values()) <= 4 * len(values)
