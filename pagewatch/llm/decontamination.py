@@ -2,8 +2,8 @@
 
 Every item is compared with the windows of a document that have as many words
 as the item. A window's SimHash is looked up in a multi-index: 64 bits in
-eight ranges, so that a fingerprint within `MAX_BITS` differing bits of an
-item's is within `MAX_BITS // 8` of it in at least one range, and none within
+four ranges, so that a fingerprint within `MAX_BITS` differing bits of an
+item's is within `MAX_BITS // 4` of it in at least one range, and none within
 the radius is missed. The items found are then verified by the exact weighted
 Jaccard similarity of their word shingles.
 
@@ -11,8 +11,9 @@ A window can only reach the similarity if it shares enough shingles with the
 item, so windows that share fewer are never fingerprinted. This bound is exact
 and leaves ordinary text at the cost of one pass over its words.
 
-Items are sent to the tasks in blocks of bounded size; a larger benchmark
-takes more passes over the documents, not more memory.
+Items are sent to the tasks in blocks of bounded size, and a block's results are
+written before the next one is read: a larger benchmark takes more passes over
+the documents, not more memory.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewatch.llm.simhash import bit_counts, from_counts, shingle_hashes
+from pagewatch.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MAX_BITS = 23
 BLOCK_CHARS = 16_000_000
-_RANGES = 8
+_RANGES = 4
 _WORD = re.compile(r"\w+")
 _SLOTS = 20
 
@@ -77,16 +79,32 @@ class ItemIndex:
             for key in self._rolled(self._numbers(words), width).tolist():
                 owners[width][key].add(at)
         self.owners = {width: {k: sorted(v) for k, v in found.items()} for width, found in owners.items()}
-        self.slots = {width: self._slot_table(found) for width, found in self.owners.items()}
         self.prints = np.array([_fingerprint(w, shingle_words) for _, w in self.items], np.uint64)
         self.lengths = np.array([len(w) for _, w in self.items])
-        parts = self.prints[:, None].view(np.uint8)
-        values = np.arange(256, dtype=np.uint8)
-        self.near = [
-            [np.flatnonzero(np.bitwise_count(parts[:, r] ^ v) <= MAX_BITS // _RANGES) for v in values] for r in range(_RANGES)
-        ]
+        self._prepare()
+
+    def _prepare(self) -> None:
+        """What is made again in each task instead of being sent: lookup tables and caches."""
+        self.slots = {width: self._slot_table(found) for width, found in self.owners.items()}
+        self.parts = np.ascontiguousarray(self.prints[:, None].view(np.uint16).T)
+        self.near = lru_cache(4_096)(self._near)
         self.judge = lru_cache(100_000)(self._judge)
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("slots", "parts", "near", "judge")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._prepare()
+
+    def _near(self, at: int, value: int) -> np.ndarray:
+        """The items whose fingerprints are close to `value` in range `at`."""
+        return np.flatnonzero(np.bitwise_count(self.parts[at] ^ np.uint16(value)) <= MAX_BITS // _RANGES).astype(np.int32)
+
+    def candidates(self, own: np.uint64) -> np.ndarray:
+        """The items that the multi-index gives for a fingerprint, among them all within the radius."""
+        return np.unique(np.concatenate([self.near(at, value) for at, value in enumerate(np.array([own]).view(np.uint16).tolist())]))
+
     def _numbers(self, words: list[str]) -> np.ndarray:
         """A random number for each word of the items, 0 for any other word."""
         return np.fromiter(map(self.known.get, words, repeat(0)), np.uint64, len(words))
@@ -104,7 +122,7 @@ class ItemIndex:
     def _judge(self, window: tuple[str, ...]) -> list[tuple[int, float]]:
         """Items within the radius of a window's fingerprint that are similar enough."""
         own = np.uint64(_fingerprint(list(window), self.size))
-        near = np.unique(np.concatenate([self.near[r][v] for r, v in enumerate(np.array([own]).view(np.uint8))]))
+        near = self.candidates(own)
         near = near[(np.bitwise_count(self.prints[near] ^ own) <= MAX_BITS) & (self.lengths[near] >= len(window))]
         scored = ((int(i), weighted_similarity(list(window), self.items[i][1], self.size)) for i in near)
         return [(i, s) for i, s in scored if s >= self.similarity]
@@ -141,9 +159,6 @@ class ItemIndex:
                     best[item] = max(score, best.get(item, 0.0))
         return {self.items[item][0]: score for item, score in best.items()}
 
-    def __reduce__(self):
-        return ItemIndex, ([(i, " ".join(w)) for i, w in self.items], self.similarity, self.size)
-
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str | None]]]:
     """The items in lists of about `block_chars` characters, a block at a time."""
@@ -176,6 +191,6 @@ def find_items(
 
         return own.mapInPandas(scan, "id long, item_id long, similarity double")
 
-    parts = [search(ItemIndex(block, similarity, shingle_words)) for block in _blocks(wanted, block_chars)]
+    parts = [stored(search(ItemIndex(block, similarity, shingle_words)), "benchmark-items") for block in _blocks(wanted, block_chars)]
     empty = docs.sparkSession.createDataFrame([], "id long, item_id long, similarity double")
     return reduce(DataFrame.union, parts, empty).withColumnsRenamed({"id": id_col, "item_id": item_id_col})

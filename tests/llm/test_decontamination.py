@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
+import numpy as np
+
 from pagewatch.llm import decontamination as dc
 
 
@@ -49,3 +52,24 @@ def test_empty_tables(spark):
     assert dc.find_items(docs, items).count() == 0
     bench = spark.createDataFrame([(1, "a b"), (None, "a")], "item_id long, text string")
     assert dc.find_items(docs.limit(0), bench).count() == 0
+
+
+def test_the_index_misses_nothing_within_the_radius_and_leaves_most_items_out():
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=60))) for i in range(1500)]
+    index = pickle.loads(pickle.dumps(dc.ItemIndex(items, dc.SIMILARITY, dc.SHINGLE_WORDS)))
+    shares, similar, caught = [], 0, 0
+    for at, (_, item) in enumerate(items[:400]):
+        words = item.split()
+        start = rng.randrange(60)
+        words[start : start + rng.choice([1, 2])] = ["changed"]
+        own = np.uint64(dc._fingerprint(words, dc.SHINGLE_WORDS))
+        found = index.candidates(own)
+        assert set(np.flatnonzero(np.bitwise_count(index.prints ^ own) <= dc.MAX_BITS)) <= set(found)
+        shares.append(len(found) / len(items))
+        if dc.weighted_similarity(words, item.split()) >= dc.SIMILARITY:
+            similar += 1
+            caught += (int(index.prints[at]) ^ int(own)).bit_count() <= dc.MAX_BITS
+    assert similar > 300 and caught == similar
+    assert np.mean(shares) < 0.45
