@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import HOUR, floor_hour, hour_of, to_utc
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
-from pagewatch.plans import audits, batch_serving, changes, drift, jobs, publishing, reports, served, views
+from pagewatch.plans import audits, batch_serving, changes, drift, jobs, publishing, reports, request_answers, served, views
 from pagewatch.session import job_folder, stored
 from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
@@ -339,7 +339,8 @@ def batch_top_users_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_request_log(spark: SparkSession, root: str) -> DataFrame:
-    return batch_serving.serve_request_log(_parsed_requests(spark, root), flat_events(spark, root))
+    parsed = stored(topic.parse_records(topic.read_records(spark, root)), "parsed-records")
+    return request_answers.serve_request_log(_parsed_requests(spark, root), parsed, read_table(spark, root, "report_runs"))
 
 
 # Jobs that write stored tables; each run writes under a new folder of the shared checkpoint root.

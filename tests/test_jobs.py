@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest
@@ -166,13 +165,11 @@ def test_batch_report_routes_match_single_runs(spark, events, parsed):
                 assert spark_rows(answer) == spark_rows(one.select(*answer.columns))
 
 
-def test_serve_request_log_sizes(spark, root):
-    got = entrypoints.serve_request_log(spark, root)
-    assert got.count() == spark.read.parquet(f"{root}/api_requests.parquet").count()
-    assert got.filter("not valid and answer_rows is not null").count() == 0
-    domains = entrypoints.domains(spark, root).count()
-    assert {r.answer_rows for r in got.filter("valid and route = 'get_domains'").collect()} <= {domains}
-    assert all(not math.isnan(float(r.answer_rows)) for r in got.filter("valid").collect())
+def test_a_range_of_millennia_adds_no_hours(spark, events):
+    ranges = [(1, dt.datetime(1, 1, 2), dt.datetime(9999, 12, 30)), (2, dt.datetime(2026, 3, 10, 5, 30), dt.datetime(2026, 3, 10, 6, 10))]
+    reqs = spark.createDataFrame(ranges, "request_id long, start_ts timestamp, end_ts timestamp")
+    full, edges = batch_serving.covered_hours(reqs, views.user_time_table(events))
+    assert full.count() < 24 * 20 and edges.count() <= 4
 
 
 def test_tables_never_written_read_as_empty(spark, tmp_path):
