@@ -75,12 +75,31 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/pagewatch-jobs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that `stored` made in this process.
+_intermediate: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to the shared folder and read back.
 
     Cuts the lineage without computing the rows twice, and gives the planner
-    the true size of what it reads next.
+    the true size of what it reads next. The folder stays, since results may
+    still read it; `discard_intermediate` removes it once they are written.
     """
     folder = job_folder(df.sparkSession, name)
+    _intermediate.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def discard_intermediate(spark: SparkSession) -> int:
+    """Delete the tables that jobs of this process stored on the way; returns how many.
+
+    Call it when the results are written: DataFrames returned before can no
+    longer be computed. Views, reports and other output of jobs stay.
+    """
+    count = len(_intermediate)
+    while _intermediate:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediate.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return count

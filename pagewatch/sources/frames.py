@@ -19,13 +19,16 @@ def read_frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_frames")
 
 
-def sse_messages(frames: DataFrame) -> DataFrame:
-    """One row per frame that yields a message: frame_id, connection_id, received_at, value."""
+def messages_of_frames(frames: DataFrame, kept: tuple[str, ...]) -> DataFrame:
+    """The frames that yield a message: the columns `kept` and its `value`."""
     fields = frame_fields(F.col("frame"))
-    parsed = frames.select("frame_id", "connection_id", "received_at", fields.alias("_fields"))
+    parsed = frames.select(*kept, fields.alias("_fields"))
     messages = parsed.select(
-        "frame_id", "connection_id", "received_at",
-        frame_event_type(F.col("_fields")).alias("_type"),
-        frame_data(F.col("_fields")).alias("value"),
+        *kept, frame_event_type(F.col("_fields")).alias("_type"), frame_data(F.col("_fields")).alias("value")
     )
     return messages.filter((F.col("_type") == F.lit("message")) & (F.length("value") > 0)).drop("_type")
+
+
+def sse_messages(frames: DataFrame) -> DataFrame:
+    """One row per frame that yields a message: frame_id, connection_id, received_at, value."""
+    return messages_of_frames(frames, ("frame_id", "connection_id", "received_at"))

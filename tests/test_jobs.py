@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
@@ -190,6 +191,18 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert a != b and a.startswith(root.rstrip("/"))
 
 
+def test_intermediate_tables_are_discarded_and_others_stay(spark, tmp_path):
+    from pagewatch.session import discard_intermediate, job_folder, stored
+    discard_intermediate(spark)
+    kept = job_folder(spark, "kept")
+    spark.range(3).write.parquet(kept)
+    table = stored(spark.range(5), "passing")
+    folder = table.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+    assert table.count() == 5 and os.path.isdir(folder)
+    assert discard_intermediate(spark) == 1 and not os.path.exists(folder)
+    assert spark.read.parquet(kept).count() == 3
+
+
 def test_time_keyed_span_read_rejects_other_views(spark, tmp_path):
     with pytest.raises(ValueError):
         store.read_view(spark, str(tmp_path), "page_table", span=("2026-03-10 00:00:00", "2026-03-10 01:00:00"))
