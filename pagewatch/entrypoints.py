@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagewatch.functions.time import HOUR, floor_hour, hour_of, to_utc
 from pagewatch.operators import components, scoring, sessions, sketches
 from pagewatch.operators.keyed import non_null
-from pagewatch.plans import audits, batch_serving, changes, drift, jobs, publishing, reports, request_answers, served, views
+from pagewatch.plans import audits, batch_serving, changes, drift, jobs, publishing, refresh, reports, request_answers, served, views
 from pagewatch.session import job_folder, stored
 from pagewatch.sources import frames, requests, topic
 from pagewatch.sources.archive import flat_events, read_archive
@@ -249,6 +249,10 @@ def report_drift_history(spark: SparkSession, root: str) -> DataFrame:
     return drift.report_drift_history(parsed, read_table(spark, root, "report_runs"))
 
 
+def late_arrival_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return drift.late_arrivals(topic.parse_records(topic.read_records(spark, root)))
+
+
 def missed_report_requests(spark: SparkSession, root: str) -> DataFrame:
     return drift.missed_report_requests(_parsed_requests(spark, root), read_table(spark, root, "report_runs"))
 
@@ -370,6 +374,17 @@ def report_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_stale_reports(spark: SparkSession, root: str) -> DataFrame:
+    parsed = stored(topic.parse_records(topic.read_records(spark, root)), "parsed-records")
+    runs, out = drift.stored_runs(read_table(spark, root, "report_runs")), job_folder(spark, "reports")
+    refresh.store_run_reports(parsed, runs, out)
+    return refresh.refresh_stale_reports(parsed, runs, out)
+
+
+def land_topic_archive(spark: SparkSession, root: str) -> DataFrame:
+    return stored(topic.land_events(topic.read_records(spark, root)), "archive")
+
+
 def view_change_log(spark: SparkSession, root: str) -> DataFrame:
     return stored(changes.view_change_log(flat_events(spark, root)), "view-changes")
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pagewatch.functions.time import parse_event_time
 from pagewatch.operators.ordering import dense_rank_by
-from pagewatch.schemas import FLAT_PAYLOAD
+from pagewatch.schemas import EVENT, FLAT_PAYLOAD
 from pagewatch.session import prepare
 from pagewatch.sources.tables import read_table
 
@@ -158,3 +158,15 @@ def archive_key(seq: str = "seq") -> Column:
         F.lit(0).alias("source"), F.lit(None).cast("timestamp").alias("t"),
         F.lit(None).cast("bigint").alias("p"), F.col(seq).cast("bigint").alias("o"),
     )
+
+
+def land_events(records: DataFrame) -> DataFrame:
+    """Every record in the layout of the event archive: `seq` and all fields of the event schema.
+
+    `seq` is the rank that `parse_events` gives. Of a payload that is no JSON
+    object, only `seq` is set.
+    """
+    events = with_event(records, EVENT).select(*ARRIVAL_ORDER, "event")
+    ranked = dense_rank_by(events, [F.col(c).asc() for c in ARRIVAL_ORDER])
+    names = {"$schema": "schema_uri"}
+    return ranked.select("seq", *[F.col("event").getField(f.name).alias(names.get(f.name, f.name)) for f in EVENT.fields])
