@@ -13,6 +13,7 @@ from pagewatch.operators.keyed import latest_by_key
 from pagewatch.plans import reports, views
 from pagewatch.plans.audits import missing_views
 from pagewatch.schemas import QUARANTINE, STACKED_REPORTS, VIEW_COLUMNS, VIEW_KEYS, VIEW_NAMES
+from pagewatch.session import stored
 from pagewatch.sources import parts, store
 from pagewatch.sources.parts import bucket_count
 from pagewatch.sources.topic import archive_key, arrival_key, parse_mended
@@ -138,8 +139,8 @@ def hourly_reports(
     bots = reports.domain_bot_stats(page_time, as_of)
     users = reports.user_stats(user_time, as_of, order=order)
     h = floor_hour(as_of)
-    stored = store_reports(domain, bots, users, run_hours(spark, h, h), root)
-    return stored.filter(F.col("end_hour") == ts_lit(h))
+    reported = store_reports(domain, bots, users, run_hours(spark, h, h), root)
+    return reported.filter(F.col("end_hour") == ts_lit(h))
 
 
 def hourly_reports_from_store(
@@ -178,12 +179,12 @@ def report_backfill(
 
     Returns the recomputed rows with `run_hour`, the hour of the run they replace.
     """
-    hours = missing_run_hours(spark, runs, first_hour, last_hour).cache()
+    hours = stored(missing_run_hours(spark, runs, first_hour, last_hour), "missing-hours")
     domain = reports.domain_report_history(page_time, first_hour, last_hour, width=1, run_hours=hours)
     bots = reports.domain_report_history(page_time, first_hour, last_hour, width=6, bots=True, run_hours=hours)
     users = reports.user_report_history(user_time, first_hour, last_hour, width=6, k=20, run_hours=hours)
-    stored = store_reports(domain, bots, users, hours, root).withColumn("run_hour", F.col("end_hour"))
-    recomputed = stored.join(hours.withColumnRenamed("end_hour", "run_hour"), "run_hour", "left_semi")
+    reported = store_reports(domain, bots, users, hours, root).withColumn("run_hour", F.col("end_hour"))
+    recomputed = reported.join(hours.withColumnRenamed("end_hour", "run_hour"), "run_hour", "left_semi")
     return recomputed.select("run_hour", *[f.name for f in STACKED_REPORTS.fields])
 
 

@@ -49,7 +49,7 @@ def _split(name: str) -> dict:
 
 
 def write_view_part(rows: DataFrame, root: str, name: str, write: str, buckets: int = 1) -> str:
-    """Write (or replace) the part of `write` in view `name`; `rows` has the view columns and `ord`."""
+    """Write (or replace) the part of `write` in view `name`; `rows` has the view columns and `ord`, and one row per key."""
     rows = rows.select(*VIEW_COLUMNS[name], "ord")
     if name in TIME_KEYED:
         rows = rows.withColumn("event_date", F.to_date("rev_timestamp"))
@@ -95,6 +95,8 @@ def read_view(
         column = BUCKET_KEYS[name][0]
         value = F.lit(key).cast(rows.schema[column].dataType)
         rows = rows.filter(parts.in_bucket_of(value) & (F.col(column) == value))
+    if len(parts.live_parts(spark, f"{root}/{name}")) == 1:
+        return rows.select(*VIEW_COLUMNS[name], "ord")
     return _latest(rows, name)
 
 
@@ -137,6 +139,7 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored report `name`, the latest write of each hour; empty when nothing was written yet."""
     schema = REPORT_TABLES[name]
     rows = parts.read_parts(spark, f"{root}/{name}", schema, date="start_date")
-    number = F.split("part", "-")[0].cast("int").alias("number")
-    latest = latest_by_key(rows.select(number, *[f.name for f in schema.fields]), ["start_hour"], order="number")
-    return latest.filter(F.col("statistics").isNotNull()).select(*[f.name for f in schema.fields])
+    if len(parts.live_parts(spark, f"{root}/{name}")) > 1:
+        number = F.split("part", "-")[0].cast("int").alias("number")
+        rows = latest_by_key(rows.select(number, *schema.names), ["start_hour"], order="number")
+    return rows.filter(F.col("statistics").isNotNull()).select(*[f.name for f in schema.fields])

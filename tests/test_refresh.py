@@ -41,7 +41,7 @@ def test_stale_reports_become_right_and_others_stay(spark, root, tmp_path):
     assert now == spark_rows(recount) != old
     stale = changed.select("report", "end_hour").distinct()
     untouched = before.join(stale, ["report", "end_hour"], "left_anti").select(*before.columns)
-    assert {repr(r) for r in spark_rows(untouched)} - {repr(r) for r in now} == set() or root.endswith("odd")
+    assert {repr(r) for r in spark_rows(untouched)} - {repr(r) for r in now} == set()
     assert refresh.refresh_stale_reports(parsed, runs, out).count() == 0
 
     drifted = drift.report_drift_history(parsed, runs.withColumns({"run_id": F.lit(1), "scheduled_hour": F.col("end_hour"), "status": F.lit("succeeded")}))
