@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewatch.session import stored
@@ -22,16 +22,19 @@ def drawn(rows: DataFrame, by: Column, size: int) -> DataFrame:
 
 
 def drawn_by_group(rows: DataFrame, group: str, by: Column, size: int) -> DataFrame:
-    """At most `size` rows for each value of the column `group`: those with the smallest hashes of `by`, one for each.
+    """About `size` rows at most for each value of the column `group`, each with another value of `by`.
 
-    Neither a rare group nor one with many copies is missed. The hashes are
-    chosen first, so what decides the group is computed once; `rows` without
-    the column `group` are then met by `size` hashes a group only.
+    The share of a group follows from its number of distinct values, so neither
+    a rare group nor one with many copies is missed. Groups and hashes are
+    written first: what decides the group is computed once, and the rows are then
+    met by the few drawn hashes only.
     """
     hashed = rows.withColumn("_draw", F.xxhash64(by))
-    place = F.row_number().over(Window.partitionBy(group).orderBy("_draw"))
-    chosen = hashed.select(group, "_draw").distinct().withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")
-    chosen = stored(chosen, "drawn")
+    draws = stored(hashed.select(group, "_draw"), "draws")
+    counts = draws.groupBy(group).agg(F.approx_count_distinct("_draw", 0.02).alias("_distinct"))
+    shares = counts.select(group, (F.least(F.lit(1.0), size / F.col("_distinct")) * _PARTS).alias("_share"))
+    chosen = draws.join(F.broadcast(shares), group).filter(F.pmod("_draw", F.lit(_PARTS)) < F.col("_share"))
+    chosen = stored(chosen.select(group, "_draw").distinct(), "drawn")
     return hashed.drop(group).join(F.broadcast(chosen), "_draw").dropDuplicates([group, "_draw"])
 
 

@@ -40,6 +40,8 @@ MASK = "[SECRET]"
 KIND_ROWS = 400
 PASSAGES, PASSAGE_CHARS = 3, 600
 NEIGHBOURS = 63
+# Tagged runs shorter than this are no secrets, like the values of fixed assignments.
+MIN_CHARS = 6
 _CONTEXT = 5
 _REMEMBERED = 300_000
 
@@ -389,7 +391,8 @@ def spans(text: str, field: Field) -> list[tuple[str, int, int]]:
             piece = text[tokens[first][0] : tokens[last][1]]
             start = tokens[first][0] + len(piece) - len(piece.lstrip(_QUOTES))
             end = start + len(piece.strip(_MARKS))
-            found += [("tagged", *piece) for piece in _uncovered(text, start, end, fixed)]
+            if end - start >= MIN_CHARS:
+                found += [("tagged", *piece) for piece in _uncovered(text, start, end, fixed)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagewatch.llm import language
 from pagewatch.llm.queries import language_of_documents
+from pagewatch.llm.sampling import passages
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,7 @@ def test_whole_texts_are_learned_from(spark):
     net = language.fit(spark.createDataFrame(rows, "text string, lang string"))
     assert [found[0] for found in language.identify(["thaing wh " * 50, "éauque oi " * 50], net, net.tables())] == ["aa", "bb"]
     texts = spark.createDataFrame([("",), ("é" * 300,), ("a" * 5000 + "b" * 256,)], "text string")
-    got = [r.p for r in texts.select(language._passages(F.col("text"), 4).alias("p")).collect()]
+    got = [r.p for r in texts.select(passages(F.col("text"), 4, language.WINDOW).alias("p")).collect()]
     assert got[0] == [""] and got[1] == ["é" * 256, "é" * 44] and len(got[2]) == 4 and got[2][-1] == "b" * 256
 
 
