@@ -20,12 +20,15 @@ def read_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_of_frames(frames: DataFrame, kept: tuple[str, ...]) -> DataFrame:
-    """The frames that yield a message: the columns `kept` and its `value`."""
-    fields = frame_fields(F.col("frame"))
-    parsed = frames.select(*kept, fields.alias("_fields"))
-    messages = parsed.select(
-        *kept, frame_event_type(F.col("_fields")).alias("_type"), frame_data(F.col("_fields")).alias("value")
-    )
+    """The frames that yield a message: the columns `kept` and its `value`.
+
+    Each step is an `inline` of one struct, which the optimizer does not copy
+    into what reads it: a frame is split once.
+    """
+    fields = F.struct(frame_fields(F.col("frame")).alias("_fields"))
+    parsed = frames.select(*kept, F.inline(F.array(fields)))
+    message = F.struct(frame_event_type(F.col("_fields")).alias("_type"), frame_data(F.col("_fields")).alias("value"))
+    messages = parsed.select(*kept, F.inline(F.array(message)))
     return messages.filter((F.col("_type") == F.lit("message")) & (F.length("value") > 0)).drop("_type")
 
 
