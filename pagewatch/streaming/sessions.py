@@ -71,11 +71,12 @@ def session_batch(records: DataFrame, batch_id: int, root: str, gap_seconds: int
         earlier = parts.read_parts(spark, f"{root}/user_pages", _USER_PAGES, ["user_id"], before=write)
         earlier = probe(earlier.filter(parts.in_buckets_of(touched, ["user_id"])), touched, ["user_id"])
         pages = latest_by_key(earlier.select(*_USER_PAGES.names).unionByName(mine), ["user_id", *PAGE], order="ord")
-        current = pages.filter(~F.col("moved_away") & F.col("rev_timestamp").isNotNull())
+        current = pages.filter(~F.col("moved_away") & F.col("rev_timestamp").isNotNull()).persist()
         parts.write_part(creation_sessions(current, gap_seconds), f"{root}/sessions", write)
         parts.write_part(touched, f"{root}/users", write)
         parts.write_part(mine, f"{root}/user_pages", write, ["user_id"], buckets)
         parts.write_part(changed.drop("old_user"), f"{root}/pages", write, PAGE, buckets)
+        current.unpersist()
         touched.unpersist()
     finally:
         changed.unpersist()
