@@ -9,7 +9,9 @@ as soon as the paths to all of them run through one boundary, the ids before
 it are final and leave the window.
 
 No piece goes on past a word into the next space, so all paths meet before
-every space. Words are therefore searched separately and remembered.
+every space. Words are therefore searched separately and remembered. The path to
+the end of a word is the path to one of its starts and one more piece, so a word
+is searched from its end, only back to a start that is remembered.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
@@ -81,19 +84,19 @@ def halves(model: PieceModel, piece: str) -> tuple[str, str] | None:
 
 
 class Words(dict):
-    """The ids of words as packed integers, searched when first asked for.
+    """The ids of words and of their starts as packed integers, searched when first asked for.
 
     Holds at most two generations of `REMEMBERED` words; a full one replaces
     the one before it. Long words are searched anew each time.
     """
 
-    def __init__(self, search: Callable[[str], Iterator[int]]):
+    def __init__(self, search: Callable[[str], bytes]):
         self.search, self.older = search, {}
 
     def __missing__(self, word: str) -> bytes:
         found = self.older.get(word)
         if found is None:
-            found = array("i", self.search(word)).tobytes()
+            found = self.search(word)
         if len(word) <= _COMMIT_EVERY:
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
@@ -109,11 +112,22 @@ class Encoder:
         self.model = model
         self.longest = max(map(len, model.ids), default=1)
         self.known = {piece: piece for piece in model.ids}
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in model.ids.items()}
+        self.unpacked = {packed: piece for piece, packed in self.packed.items()}
+        self.lengths = self._lengths()
         self.edge = cache(self._edge)
         self.apart = lru_cache(REMEMBERED)(self._apart)
-        self.words = Words(self.search)
+        self.words = Words(self._word)
         self.words_end = not any(SPACE in piece.lstrip(SPACE) for piece in model.ids)
 
+    def _lengths(self) -> dict[str, list[int]]:
+        """The lengths that a piece can have by its last three characters, longest first; 2 is always one."""
+        found = defaultdict(lambda: {2})
+        for piece in self.model.ids:
+            if len(piece) > 2:
+                found[piece[-3:]].add(len(piece))
+        return {end: sorted(lengths, reverse=True) for end, lengths in found.items()}
+
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
         """What stands at one end of a piece while it is merged, and the score that ends each state.
 
@@ -163,6 +177,21 @@ class Encoder:
                 final += boundary
         yield from self._ids(pieces, len(pieces) - 1)
 
+    def _word(self, word: str) -> bytes:
+        """The packed ids of a word: those of one of its starts, and the one piece that may follow them up to its end."""
+        if len(word) > _COMMIT_EVERY:
+            return array("i", self.search(word)).tobytes()
+        if not word:
+            return b""
+        for length in self.lengths.get(word[-3:], (2,)):
+            piece = self.known.get(word[-length:])
+            if piece:
+                before = self.words[word[:-length]]
+                if self.apart(self.unpacked.get(before[-4:], word[-length - 1 : -length]), piece):
+                    return before + self.packed[piece]
+        last = word[-1]
+        return self.words[word[:-1]] + (self.packed.get(last) or array("i", self._ids(["", last], 1)).tobytes())
+
     def _meeting(self, pieces: list[str]) -> int:
         """The last boundary that all paths which can still be extended run through."""
         open_ends = set(range(len(pieces) - self.longest, len(pieces)))

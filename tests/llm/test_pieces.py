@@ -43,6 +43,22 @@ def test_long_words_leave_the_window(model):
     assert first == SentencePieceProcessor(model_file=PATH).encode(text[1:])[:5]
 
 
+def test_words_with_a_known_start_are_not_searched_whole(model):
+    library, encoder, checks = SentencePieceProcessor(model_file=PATH), pieces.Encoder(model), []
+    apart = encoder.apart
+    encoder.apart = lambda left, right: checks.append(right) or apart(left, right)
+    word = "ontheingerheitüberationéblenessthwhreandouesentstshlyoring"
+    for end in range(1, len(word) + 1):
+        assert encoder.encode(word[:end]).tolist() == library.encode(word[:end])
+    assert len(checks) < 5 * len(word)
+
+
+def test_characters_without_a_piece(model):
+    library, encoder = SentencePieceProcessor(model_file=PATH), pieces.Encoder(model)
+    for text in ("𓀀", "a𓀀", "𓀀𓀁ing", "on𓀀the 𓀀", "the𓀀" * 12, "the𓀀" * 40):
+        assert encoder.encode(text).tolist() == library.encode(text)
+
+
 def test_columns(spark, model):
     df = spark.createDataFrame([(i, t) for i, t in enumerate([None, *TEXTS])], "doc_id long, text string")
     df = df.withColumn("ids", pieces.encode_column(df.text, model))
